@@ -13,7 +13,7 @@ NUMBER_PATTERN = r"[-+]?[0-9]*\.[0-9]+|[0-9]+"
 SECONDS_PER_DAY = 86400.0
 DAYS_PER_YEAR = 365.242
 _MICROS = 1_000_000
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,7 +22,7 @@ def _col(c: str | Column) -> Column:
 
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970 of a zone-less timestamp, rounding down (sub-seconds dropped)."""
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH, _col(ts))
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), _col(ts))
     return ((micros - F.pmod(micros, F.lit(_MICROS))) / F.lit(_MICROS)).cast("long")
 
 

@@ -40,9 +40,21 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: lis
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Read-side marker for a quoted empty field, so that an empty string and a null (an unquoted
+# empty field) stay distinct when an export is read back.
+_EMPTY_MARKER = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a folder written by :func:`write_csv` with its declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARKER).csv(path)
+    cols = [
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
 
 
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> DataFrame:
