@@ -84,8 +84,7 @@ def quantile_splits(df: DataFrame, col: str, n_buckets: int = 256, rel_error: fl
     """
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = sorted({c for c in df.approxQuantile(col, probs, rel_error) if c is not None})
-    splits = [float("-inf"), *cuts, float("inf")]
-    return splits
+    return [float("-inf"), *(cuts or [0.0]), float("inf")]
 
 
 def bucketize(df: DataFrame, col: str, splits: list[float], out: str) -> DataFrame:

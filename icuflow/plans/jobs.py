@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from icuflow.dictionaries import SIGNAL_ITEMS
 from icuflow.operators import admission as adm
+from icuflow.models import logistic as lr
 from icuflow.operators import cohort as coh
 from icuflow.operators import comorbidity as com
+from icuflow.operators import datasets as ds
 from icuflow.operators import gcs as gcs_ops
 from icuflow.operators import reports as rep
 from icuflow.operators import signals as sig
 from icuflow.operators import timeseries as ts
 from icuflow.session import output_path
-from icuflow.sources.sinks import export_csv, write_parquet
+from icuflow.sources.sinks import export_csv, materialize, write_parquet
 from icuflow.sources.tables import Tables
 
 # Signals whose series carry the ICU stay id (chart and output rows of the bedside items).
@@ -296,3 +298,69 @@ def admission_jaccard(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return rep.admission_jaccard(t.get("admissions"), t.get("diagnoses_icd"))
 
+
+
+# ---------------------------------------------------------------- model inputs and the regression
+
+
+def assemble_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cohort patient's imputed matrix as one labelled sequence."""
+    t = Tables(spark, source_dir)
+    return ds.assemble_sequences(imputed_matrix_of(t), t.get("patients"))
+
+
+def pad_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled sequences in zero-padded batches of at most 32."""
+    t = Tables(spark, source_dir)
+    return ds.pad_sequences(ds.assemble_sequences(imputed_matrix_of(t), t.get("patients")))
+
+
+def split_train_valid_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """60/20/20 split of the cohort patients."""
+    return ds.split_train_valid_test(cohort_of(Tables(spark, source_dir)))
+
+
+def split_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """70/30 holdout split of the cohort patients for seed 0."""
+    return ds.split_holdout(cohort_of(Tables(spark, source_dir)), seed=0)
+
+
+def snapshot_of(t: Tables) -> DataFrame:
+    return ds.last_snapshot(imputed_matrix_of(t), t.get("patients"))
+
+
+def last_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cohort patient's last matrix row with the mortality label."""
+    return snapshot_of(Tables(spark, source_dir))
+
+
+def class_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot rows per label, largest first."""
+    return ds.class_counts(snapshot_of(Tables(spark, source_dir)))
+
+
+def fit_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coefficients of the L2 logistic regression fitted on every snapshot row."""
+    snapshot = materialize(snapshot_of(Tables(spark, source_dir)), "snapshot")
+    return lr.coefficients(spark, lr.fit_logistic(snapshot))
+
+
+def predict_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every snapshot row scored by the model fitted on all snapshot rows."""
+    snapshot = materialize(snapshot_of(Tables(spark, source_dir)), "snapshot")
+    return lr.predict_logistic(lr.fit_logistic(snapshot), snapshot)
+
+
+def save_load_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit, store, reload; the reloaded model's predictions, checked equal to the original's."""
+    snapshot = materialize(snapshot_of(Tables(spark, source_dir)), "snapshot")
+    model = lr.fit_logistic(snapshot)
+    path = output_path(spark, "logistic_model")
+    lr.save_model(model, path)
+    reloaded = lr.load_model(path)
+    before = lr.predict_logistic(model, snapshot)
+    after = lr.predict_logistic(reloaded, snapshot)
+    differing = before.exceptAll(after).count() + after.exceptAll(before).count()
+    if differing:
+        raise RuntimeError(f"the reloaded model scores {differing} rows differently")
+    return after

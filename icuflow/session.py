@@ -32,7 +32,7 @@ RECOMMENDED_CONF: dict[str, str] = {
 def build_session(master: str = "local[*]", app_name: str = "icuflow", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings; ``conf`` overrides them."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    settings = {"spark.ui.enabled": "false", **RECOMMENDED_CONF, **conf}
+    settings = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **RECOMMENDED_CONF, **conf}
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

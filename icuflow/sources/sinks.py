@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from icuflow.session import scratch_path
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 CSV_OPTIONS: dict[str, str] = {
@@ -75,6 +77,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and return the stored table.
+
+    This cuts the lineage of a result that several later steps reuse (each reads the stored
+    rows instead of recomputing them), and the stored copy survives the loss of executors.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_stays_by_subject(stays: DataFrame, path: str) -> DataFrame:
     """Store stays grouped by patient and ordered by ``intime`` (ties by ``icustay_id``).
 
