@@ -9,6 +9,7 @@ rows read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from icuflow.dictionaries import SIGNAL_ITEMS
 from icuflow.operators import admission as adm
@@ -17,6 +18,7 @@ from icuflow.operators import cohort as coh
 from icuflow.operators import comorbidity as com
 from icuflow.operators import datasets as ds
 from icuflow.operators import gcs as gcs_ops
+from icuflow.operators import graph as gr
 from icuflow.operators import reports as rep
 from icuflow.operators import signals as sig
 from icuflow.operators import timeseries as ts
@@ -364,3 +366,69 @@ def save_load_model(spark: SparkSession, source_dir: str) -> DataFrame:
     if differing:
         raise RuntimeError(f"the reloaded model scores {differing} rows differently")
     return after
+
+
+# ---------------------------------------------------------------- patient graph
+
+
+def latest_of(t: Tables) -> DataFrame:
+    records = gr.concept_records(
+        t.get("patients"), t.get("diagnoses_icd"), t.get("admissions"), t.get("prescriptions"),
+        t.get("labevents"), t.get("d_labitems"),
+    )
+    return gr.latest_per_concept(records)
+
+
+def default_source(t: Tables) -> int:
+    """The default walk and similarity source: the smallest patient id."""
+    return int(t.get("patients").agg(F.min("subject_id")).first()[0])
+
+
+def latest_per_concept(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest record per patient and concept."""
+    return latest_of(Tables(spark, source_dir))
+
+
+def graph_of(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Write the vertex and edge tables of the patient-concept graph and return them."""
+    latest = materialize(latest_of(t), "latest-records")
+    concepts = gr.concept_vertices(latest, t.get("patients"))
+    vertices = gr.graph_vertices(t.get("patients"), concepts)
+    edges = gr.graph_edges(latest, concepts)
+    write_parquet(vertices, output_path(spark, "graph", "vertices"))
+    write_parquet(edges, output_path(spark, "graph", "edges"))
+    stored_edges = spark.read.schema(edges.schema).parquet(output_path(spark, "graph", "edges"))
+    stored_vertices = spark.read.schema(vertices.schema).parquet(output_path(spark, "graph", "vertices"))
+    return stored_vertices, stored_edges
+
+
+def build_patient_graph(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The graph's edges (both directions per latest record); vertices are stored alongside."""
+    return graph_of(spark, Tables(spark, source_dir))[1]
+
+
+def similar_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten patients most similar to the default source patient by Jaccard index."""
+    t = Tables(spark, source_dir)
+    sets = gr.concept_sets(latest_of(t))
+    return gr.similar_patients(sets, t.get("patients"), default_source(t), k=10)
+
+
+def all_pairs_jaccard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Jaccard weight of every patient pair sharing a concept."""
+    sets = materialize(gr.concept_sets(latest_of(Tables(spark, source_dir))), "concept-sets")
+    return gr.all_pairs_jaccard(sets)
+
+
+def random_walk_similar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten patients closest to the default source by random walk with restart."""
+    t = Tables(spark, source_dir)
+    _, edges = graph_of(spark, t)
+    return gr.random_walk_similar(edges, t.get("patients"), default_source(t), k=10)
+
+
+def cluster_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three clusters of patients by power iteration clustering of the Jaccard graph."""
+    sets = materialize(gr.concept_sets(latest_of(Tables(spark, source_dir))), "concept-sets")
+    pairs = materialize(gr.all_pairs_jaccard(sets), "jaccard-pairs")
+    return gr.cluster_patients(pairs, k=3)
