@@ -23,6 +23,7 @@ from icuflow.operators import reports as rep
 from icuflow.operators import signals as sig
 from icuflow.operators import timeseries as ts
 from icuflow.session import output_path
+from icuflow.sources import sinks
 from icuflow.sources.sinks import export_csv, materialize, write_parquet
 from icuflow.sources.tables import Tables
 
@@ -432,3 +433,26 @@ def cluster_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     sets = materialize(gr.concept_sets(latest_of(Tables(spark, source_dir))), "concept-sets")
     pairs = materialize(gr.all_pairs_jaccard(sets), "jaccard-pairs")
     return gr.cluster_patients(pairs, k=3)
+
+
+# ---------------------------------------------------------------- stores and the extraction job
+
+
+def write_stays_by_subject(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cohort stored grouped by patient in intime order; the store read back."""
+    cohort = cohort_of(Tables(spark, source_dir))
+    return sinks.write_stays_by_subject(cohort, output_path(spark, "stays_by_subject"))
+
+
+def write_events_by_subject(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort signal events stored split by feature, patients together; the store read back."""
+    t = Tables(spark, source_dir)
+    events = sig.restrict_to_cohort(signals_of(t), cohort_of(t))
+    return sinks.write_events_by_subject(events, output_path(spark, "events_by_subject"))
+
+
+def extract_clinical_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All nineteen extraction tables written under the output root; one row per table."""
+    from icuflow.plans.extraction import extract_all
+
+    return extract_all(spark, source_dir, output_path(spark, "extraction"))
