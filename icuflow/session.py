@@ -79,3 +79,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the work folder for one run's intermediate table."""
     return os.path.join(work_dir(spark), "icuflow-scratch", f"{name}-{uuid.uuid4().hex}")
+
+
+def ship_code() -> None:
+    """Let Python workers run this package's functions without having it installed.
+
+    Functions of the package that run inside tasks (pandas UDFs, streaming state functions) are
+    then serialised with their code instead of by module reference.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["icuflow"])
