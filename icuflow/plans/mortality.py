@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from icuflow.dictionaries import FEATURES
+from icuflow.models import gru
 from icuflow.models import logistic as lr
 from icuflow.operators import datasets as ds
 from icuflow.operators import metrics as mt
@@ -40,3 +42,93 @@ def logistic_study(spark: SparkSession, source_dir: str, out_dir: str, seed: int
 def logistic_mortality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The regression study with its outputs under the session's output root."""
     return logistic_study(spark, source_dir, output_path(spark, "logistic_mortality"))
+
+
+# ---------------------------------------------------------------- sequence model
+
+
+def sequences_of(t: Tables) -> DataFrame:
+    """Labelled 48-step sequences of every cohort patient, stored once for reuse."""
+    return materialize(ds.assemble_sequences(imputed_matrix_of(t), t.get("patients")), "sequences")
+
+
+def univariate_sequences(seqs: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
+    """One single-feature sequence per patient and feature, cut from the 13-feature sequences."""
+    picked = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(i + 1).alias("pos"))
+                                 for i, f in enumerate(features)])).alias("f")
+    return seqs.select("subject_id", "seq", "length", "label", picked).select(
+        "subject_id", F.col("f.feature").alias("feature"),
+        F.transform("seq", lambda row: F.array(F.element_at(row, F.col("f.pos")))).alias("seq"),
+        "length", "label",
+    )
+
+
+def sequence_training(spark: SparkSession, source_dir: str, epochs: int = 10, seed: int = 1):
+    """Train the sequence classifier on the 60% split, validating on the 20% split.
+
+    Returns (sequences, split, best weights, statistics table, best epoch).
+    """
+    t = Tables(spark, source_dir)
+    seqs = sequences_of(t)
+    split = ds.split_train_valid_test(cohort_of(t))
+    best, stats, epoch = gru.fit_sequence_model(_side(seqs, split, "train"), _side(seqs, split, "valid"),
+                                                epochs=epochs, seed=seed)
+    return seqs, split, best, materialize(stats, "sequence-training-stats"), epoch
+
+
+def score_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two-class logits of every cohort patient's sequence under the seeded initial network."""
+    seqs = sequences_of(Tables(spark, source_dir))
+    return gru.score_sequences(seqs, gru.init_params(gru.SEQUENCE_MODEL, seed=1))
+
+
+def score_univariate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five logits per patient and feature from the five-layer single-feature network."""
+    seqs = univariate_sequences(sequences_of(Tables(spark, source_dir)))
+    params = gru.init_params(gru.UNIVARIATE_MODEL, seed=1)
+    return gru.score_sequences(seqs, params, gru.UNIVARIATE_MODEL, keys=("feature",))
+
+
+def fit_sequence_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten epochs of training: the learning curves with the kept epoch flagged."""
+    _, _, best, stats, epoch = sequence_training(spark, source_dir)
+    curves = mt.learning_curves(stats)
+    return curves.withColumn("kept", (F.col("epoch") == F.lit(-1 if epoch is None else epoch)).cast("int"))
+
+
+def learning_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training and validation loss and accuracy per epoch."""
+    return mt.learning_curves(sequence_training(spark, source_dir)[3])
+
+
+def best_epoch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The epoch kept by training: earliest with the highest validation accuracy above zero."""
+    return mt.best_epoch(mt.learning_curves(sequence_training(spark, source_dir)[3]))
+
+
+def batch_weighted_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per epoch and split, batch loss and accuracy averaged with batch sizes as weights."""
+    return mt.batch_weighted_means(sequence_training(spark, source_dir)[3])
+
+
+def gru_study(spark: SparkSession, source_dir: str, out_dir: str, seed: int = 1) -> DataFrame:
+    """Sequence-model study: matrices, 60/20/20 split, training, best epoch, test metrics and ROC.
+
+    Writes the kept weights, learning curves, metrics and the ROC curve under ``out_dir`` and
+    returns the test patients' predictions.
+    """
+    seqs, split, best, stats, _ = sequence_training(spark, source_dir, seed=seed)
+    params = best if best is not None else gru.init_params(gru.SEQUENCE_MODEL, seed)
+    gru.save_params(spark, params, f"{out_dir}/weights")
+    scored = gru.score_sequences(_side(seqs, split, "test"), params)
+    preds = materialize(mt.logits_to_predictions(scored), "gru-test-predictions")
+    write_csv(mt.learning_curves(stats), f"{out_dir}/learning_curves", single_file=True)
+    write_csv(mt.binary_metrics(preds), f"{out_dir}/binary_metrics", single_file=True)
+    write_csv(mt.roc_curve(preds), f"{out_dir}/roc_curve", order_by=["fpr", "tpr"])
+    write_csv(mt.roc_auc(preds), f"{out_dir}/roc_auc", single_file=True)
+    return preds
+
+
+def gru_mortality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sequence-model study with its outputs under the session's output root."""
+    return gru_study(spark, source_dir, output_path(spark, "gru_mortality"))
