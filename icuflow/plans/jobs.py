@@ -62,10 +62,26 @@ def means_of(t: Tables) -> DataFrame:
     return ts.feature_means(numbers_of(t), gcs_of(t))
 
 
+def matrix_inputs(t: Tables) -> dict[str, DataFrame]:
+    """The matrix pipeline's shared inputs, each computed once and stored in the work folder.
+
+    The global means need every parsed signal row and every coma score, and the grid needs the
+    same rows of cohort patients, so both read one stored copy instead of re-scanning the event
+    tables (chartevents is read once for the signals and once for the coma items).
+    """
+    return {
+        "numbers": materialize(numbers_of(t), "matrix-numbers"),
+        "gcs": materialize(gcs_of(t), "matrix-gcs"),
+        "cohort": materialize(cohort_of(t), "matrix-cohort"),
+    }
+
+
 def imputed_matrix_of(t: Tables) -> DataFrame:
     """The imputed 48 x 13 matrix of every cohort patient (not yet stored)."""
-    means = ts.means_as_dict(means_of(t))
-    grid = ts.hourly_grid(slots_of(t), cohort_of(t))
+    inputs = matrix_inputs(t)
+    means = ts.means_as_dict(ts.feature_means(inputs["numbers"], inputs["gcs"]))
+    events = ts.events_in_window(inputs["numbers"], inputs["gcs"], inputs["cohort"])
+    grid = ts.hourly_grid(ts.event_hour_slots(events), inputs["cohort"])
     return ts.impute_grid(grid, means)
 
 
