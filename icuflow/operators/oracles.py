@@ -127,6 +127,8 @@ ORACLE_NAMES: tuple[str, ...] = (
     "gcs_first_day_min",
     "feature_coverage",
     "admission_jaccard",
+    "vital_sign_summary",
+    "charting_delay",
 )
 
 

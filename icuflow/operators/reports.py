@@ -119,3 +119,36 @@ def admission_jaccard(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
         "subject_id",
         F.when(union == 0, F.lit(0.0)).otherwise(inter / union).alias("jaccard"),
     )
+
+
+def vital_sign_summary(events: DataFrame) -> DataFrame:
+    """Per cohort patient and feature, count, min, max, mean, first and last usable value in the
+    first 48 hours (usable: a non-null, non-zero number; first and last by charttime, then
+    row_id, then value)."""
+    usable = events.where(F.col("number").isNotNull() & (F.col("number") != 0))
+    order = F.struct("charttime", "row_id", "number")
+    agg = usable.groupBy("subject_id", "feature").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("number").alias("min"),
+        F.max("number").alias("max"),
+        F.avg("number").alias("mean"),
+        F.min(order).alias("f"),
+        F.max(order).alias("l"),
+    )
+    return agg.select("subject_id", "feature", "n", "min", "max", "mean",
+                      F.col("f.number").alias("first"), F.col("l.number").alias("last"))
+
+
+def charting_delay(chart_signals: DataFrame, output_signals: DataFrame) -> DataFrame:
+    """Per signal, how late rows reach the system: rows, rows with a store time, mean and
+    largest delay in minutes and rows stored more than an hour and more than a day late."""
+    rows = chart_signals.unionByName(output_signals)
+    delay = (F.timestamp_diff("SECOND", F.col("charttime"), F.col("storetime")).cast("double") / 60.0)
+    return rows.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("storetime").alias("timed_rows"),
+        F.avg(delay).alias("mean_delay_minutes"),
+        F.max(delay).alias("max_delay_minutes"),
+        F.count_if(delay > 60).alias("late_1h"),
+        F.count_if(delay > 24 * 60).alias("late_1d"),
+    )

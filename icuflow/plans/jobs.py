@@ -472,3 +472,31 @@ def extract_clinical_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     from icuflow.plans.extraction import extract_all
 
     return extract_all(spark, source_dir, output_path(spark, "extraction"))
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def vital_sign_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-48-hour summary statistics per cohort patient and feature."""
+    return rep.vital_sign_summary(windowed_events_of(Tables(spark, source_dir)))
+
+
+def charting_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrival delay of chart and output signal rows, per signal."""
+    t = Tables(spark, source_dir)
+    cols = ["feature", "charttime", "storetime"]
+    return rep.charting_delay(
+        _with_storetime(t.get("chartevents"), "chartevents").select(*cols),
+        _with_storetime(t.get("outputevents"), "outputevents").select(*cols),
+    )
+
+
+def _with_storetime(events: DataFrame, table: str) -> DataFrame:
+    from icuflow.dictionaries import signals_of_table
+
+    signals = signals_of_table(table)
+    ids = sorted({i for v in signals.values() for i in v})
+    return events.where(F.col("itemid").isin(ids)).select(
+        sig.feature_of_item(F.col("itemid"), signals).alias("feature"), "charttime", "storetime"
+    )
