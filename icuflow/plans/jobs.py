@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icuflow.dictionaries import SIGNAL_ITEMS
-from icuflow.operators import admission as adm
 from icuflow.models import logistic as lr
+from icuflow.operators import admission as adm
 from icuflow.operators import cohort as coh
 from icuflow.operators import comorbidity as com
 from icuflow.operators import datasets as ds
@@ -95,13 +95,18 @@ def store_matrix(spark: SparkSession, matrix: DataFrame, name: str = "patient_ti
 # ---------------------------------------------------------------- signals
 
 
-def _signal_job(feature: str):
+def signal_series_of(spark: SparkSession, source_dir: str, feature: str) -> DataFrame:
+    """One measured signal's series (not exported)."""
     table, ids = SIGNAL_ITEMS[feature]
+    events = Tables(spark, source_dir).get(table)
+    return sig.signal_series(events, ids, with_icustay=feature in SIGNALS_WITH_STAY)
+
+
+def _signal_job(feature: str):
+    table = SIGNAL_ITEMS[feature][0]
 
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        events = Tables(spark, source_dir).get(table)
-        series = sig.signal_series(events, ids, with_icustay=feature in SIGNALS_WITH_STAY)
-        return export_csv(series, output_path(spark, feature))
+        return export_csv(signal_series_of(spark, source_dir, feature), output_path(spark, feature))
 
     job.__name__ = f"signal_{feature}"
     job.__doc__ = f"Every {feature} measurement from {table} as raw values, exported as headed CSV."
