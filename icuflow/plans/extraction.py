@@ -11,6 +11,7 @@ rewrites the one that was interrupted; nothing is ever appended twice.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,22 +85,28 @@ def _record(spark: SparkSession, out_dir: str, name: str, count: int) -> None:
     entry.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, MANIFEST, f"table={name}"))
 
 
-def extract_all(spark: SparkSession, source_dir: str, out_dir: str, resume: bool = True) -> DataFrame:
+def extract_all(spark: SparkSession, source_dir: str, out_dir: str, resume: bool = True,
+                parallel_writes: int = 4) -> DataFrame:
     """Write all nineteen extraction tables under ``out_dir`` and return (table_name, row_count).
 
     With ``resume`` a table already recorded in the manifest is kept; any other table is
-    (re)written with overwrite, then counted from the written files and recorded.
+    (re)written with overwrite, then counted from the written files and recorded. Up to
+    ``parallel_writes`` tables are written at once: each is an independent Spark job, and
+    submitting them from several threads lets small jobs share the cluster instead of queueing.
     """
     done = _completed(spark, out_dir) if resume else {}
-    counts: dict[str, int] = {}
     order = {"gcs": ["icustay_id", "charttime"]}
-    for name, df in extraction_tables(spark, source_dir).items():
-        if name in done:
-            counts[name] = done[name]
-            continue
+    todo = {n: df for n, df in extraction_tables(spark, source_dir).items() if n not in done}
+
+    def export(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         path = os.path.join(out_dir, name)
         write_csv(df, path, order_by=order.get(name))
-        counts[name] = read_csv_export(spark, path, df.schema).count()
-        _record(spark, out_dir, name, counts[name])
+        count = read_csv_export(spark, path, df.schema).count()
+        _record(spark, out_dir, name, count)
+        return name, count
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        counts = {**done, **dict(pool.map(export, todo.items()))}
     rows = [(name, int(counts[name])) for name in TABLE_ORDER]
     return spark.createDataFrame(rows, "table_name string, row_count long")
