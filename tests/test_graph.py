@@ -169,3 +169,11 @@ def test_records_drop_unknown_patients_and_null_codes(spark):
     items = spark.createDataFrame([], "itemid long, label string")
     rows = gr.concept_records(patients, diagnoses, admissions, prescriptions, labs, items).where(F.lit(True)).collect()
     assert [(r["subject_id"], r["code"], r["date"]) for r in rows] == [(1, "4019", dt.datetime(2100, 1, 1))]
+
+
+def test_random_walk_fills_with_unreached_patients(spark):
+    edges, _ = _edges(spark, NESTED)
+    patients = _patients(spark, [1, 2, 3, 7, 8])
+    out = gr.random_walk_similar(edges, patients, 3, k=4, iterations=10).collect()
+    assert [r["subject_id"] for r in out] == [1, 2, 7, 8]
+    assert [r["score"] for r in out][2:] == [0.0, 0.0]
