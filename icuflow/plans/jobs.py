@@ -89,7 +89,15 @@ def store_matrix(spark: SparkSession, matrix: DataFrame, name: str = "patient_ti
     """Overwrite the matrix table (Parquet, keyed by patient and hour) and read it back."""
     path = output_path(spark, name)
     write_parquet(matrix, path)
-    return spark.read.schema(matrix.schema).parquet(path)
+    return read_matrix(spark, path)
+
+
+def read_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Reload a stored matrix table with its declared columns (patient, hour, 13 features)."""
+    from icuflow.dictionaries import FEATURES
+
+    schema = "subject_id bigint, hour int, " + ", ".join(f"{f} double" for f in FEATURES)
+    return spark.read.schema(schema).parquet(path)
 
 
 # ---------------------------------------------------------------- signals
