@@ -70,9 +70,10 @@ def sequence_training(spark: SparkSession, source_dir: str, epochs: int = 10, se
     """
     t = Tables(spark, source_dir)
     seqs = sequences_of(t)
-    split = ds.split_train_valid_test(cohort_of(t))
-    best, stats, epoch = gru.fit_sequence_model(_side(seqs, split, "train"), _side(seqs, split, "valid"),
-                                                epochs=epochs, seed=seed)
+    split = materialize(ds.split_train_valid_test(cohort_of(t)), "sequence-split")
+    train = materialize(_side(seqs, split, "train"), "sequence-train")
+    valid = materialize(_side(seqs, split, "valid"), "sequence-valid")
+    best, stats, epoch = gru.fit_sequence_model(train, valid, epochs=epochs, seed=seed)
     return seqs, split, best, materialize(stats, "sequence-training-stats"), epoch
 
 
