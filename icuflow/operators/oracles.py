@@ -129,6 +129,10 @@ ORACLE_NAMES: tuple[str, ...] = (
     "admission_jaccard",
     "vital_sign_summary",
     "charting_delay",
+    "latest_per_concept",
+    "build_patient_graph",
+    "all_pairs_jaccard",
+    "similar_patients",
 )
 
 
