@@ -47,9 +47,11 @@ def component_rows(chart: DataFrame, tolerance_seconds: int = PREVIOUS_TOLERANCE
         ett = ett | ((itemid == F.lit(item)) & (value == F.lit(text)))
     ett = F.coalesce(ett, F.lit(False))
     bucket = F.floor(epoch_seconds("charttime") / F.lit(tolerance_seconds)).cast("long")
+    extra = ["event_time"] if "event_time" in chart.columns else []
     return rows.select(
         "icustay_id",
         "charttime",
+        *extra,
         F.when(itemid.isin(list(GCS_MOTOR_ITEMS)), valuenum).alias("motor"),
         F.when(ett, F.lit(0.0)).when(itemid.isin(list(GCS_VERBAL_ITEMS)), valuenum).alias("verbal"),
         F.when(itemid.isin(list(GCS_EYES_ITEMS)), valuenum).alias("eyes"),
@@ -95,9 +97,17 @@ def _clean(x):
 
 
 def update_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-                  tolerance_seconds: int = PREVIOUS_TOLERANCE_SECONDS) -> Iterator[pd.DataFrame]:
-    """Merge a key's new component rows into its groups and emit its own groups' scores."""
+                  tolerance_seconds: int = PREVIOUS_TOLERANCE_SECONDS,
+                  expire_after_ms: int | None = None) -> Iterator[pd.DataFrame]:
+    """Merge a key's new component rows into its groups and emit its own groups' scores.
+
+    With ``expire_after_ms`` a key's state is dropped once the event-time watermark passes the
+    end of its bucket by that much; without it, state is kept for rows arriving at any delay.
+    """
     stay = key[0]
+    if state.hasTimedOut:
+        state.remove()
+        return
     groups: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
     for pdf in batches:
         times = pdf["charttime"].astype("datetime64[ns]").astype("int64")
@@ -106,6 +116,9 @@ def update_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
             g = groups.get(k, [None, None, None, 0])
             groups[k] = [_merge(g[0], _clean(m)), _merge(g[1], _clean(v)), _merge(g[2], _clean(e)), max(g[3], int(f))]
     state.update((json.dumps(groups),))
+    if expire_after_ms is not None:
+        bucket_end_ms = (int(key[1]) + 1) * tolerance_seconds * 1000
+        state.setTimeoutTimestamp(max(bucket_end_ms + expire_after_ms, state.getCurrentWatermarkMs() + 1))
     ordered = sorted(((int(k.split(":")[0]), k.endswith(":1"), g) for k, g in groups.items()), key=lambda x: (x[0], not x[1]))
     out, prev = [], None
     for t, neighbour, g in ordered:
@@ -122,17 +135,35 @@ def update_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     yield frame
 
 
-def score_stream(chart_stream: DataFrame) -> DataFrame:
-    """The streaming coma-score updates of a chartevents stream (update output mode)."""
+def score_stream(chart_stream: DataFrame, max_lateness_hours: int | None = None) -> DataFrame:
+    """The streaming coma-score updates of a chartevents stream (update output mode).
+
+    By default no row is too late and state never expires. ``max_lateness_hours`` bounds how
+    late a row may arrive (rows beyond the event-time watermark are dropped) and lets each
+    six-hour key's state expire after that bound, which keeps state size flat on endless feeds.
+    """
     ship_code()
-    rows = component_rows(chart_stream)
+    if max_lateness_hours is None:
+        rows = component_rows(chart_stream)
+        return rows.groupBy("icustay_id", "key_bucket").applyInPandasWithState(
+            update_scores, SCORE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        )
+    expire_ms = int(max_lateness_hours) * 3600 * 1000
+    # Watermarks need a zone-aware timestamp; the zone-less charttime is read as UTC.
+    timed = chart_stream.withColumn("event_time", F.to_utc_timestamp(F.col("charttime").cast("timestamp"), "UTC"))
+    watermarked = timed.withWatermark("event_time", f"{int(max_lateness_hours)} hours")
+    rows = component_rows(watermarked)
+
+    def bounded(key, batches, state):
+        yield from update_scores(key, batches, state, expire_after_ms=expire_ms)
+
     return rows.groupBy("icustay_id", "key_bucket").applyInPandasWithState(
-        update_scores, SCORE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        bounded, SCORE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
 
 
 def run_score_stream(spark: SparkSession, chart_folder: str, out_dir: str, checkpoint_dir: str,
-                     files_per_batch: int | None = 1) -> DataFrame:
+                     files_per_batch: int | None = 1, max_lateness_hours: int | None = None) -> DataFrame:
     """Process every arrived chart file and return the current scores."""
     from icuflow.streaming.signals import event_stream
 
@@ -140,7 +171,7 @@ def run_score_stream(spark: SparkSession, chart_folder: str, out_dir: str, check
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
 
     query = (
-        score_stream(event_stream(spark, chart_folder, "chartevents", files_per_batch))
+        score_stream(event_stream(spark, chart_folder, "chartevents", files_per_batch), max_lateness_hours)
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("update")
