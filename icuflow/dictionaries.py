@@ -47,6 +47,10 @@ SIGNAL_ITEMS: dict[str, tuple[str, tuple[int, ...]]] = {
     "bilirubin": ("labevents", (50885,)),
 }
 
+# Signal series that carry the ICU stay id (bedside chart and output items; fio2 and the labs
+# are exported without it).
+SIGNALS_WITH_STAY: tuple[str, ...] = ("hr", "blood_pressure", "body_temperature", "urine")
+
 # The twelve measured features (every feature but the coma score).
 MEASURED_FEATURES: tuple[str, ...] = tuple(f for f in FEATURES if f != "gcs")
 

@@ -13,10 +13,9 @@ import functools
 import os
 import string
 
-from icuflow.dictionaries import COMORBIDITIES, FEATURES, SIGNAL_ITEMS, signals_of_table
+from icuflow.dictionaries import COMORBIDITIES, FEATURES, SIGNAL_ITEMS, SIGNALS_WITH_STAY, signals_of_table
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-SIGNALS_WITH_STAY = ("hr", "blood_pressure", "body_temperature", "urine")
 
 
 def _read(name: str) -> str:

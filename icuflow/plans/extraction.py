@@ -17,7 +17,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icuflow.dictionaries import COMORBIDITIES, GCS_EYES_ITEMS, GCS_MOTOR_ITEMS, GCS_VERBAL_ITEMS, SIGNAL_ITEMS
+from icuflow.dictionaries import (
+    COMORBIDITIES,
+    GCS_EYES_ITEMS,
+    GCS_MOTOR_ITEMS,
+    GCS_VERBAL_ITEMS,
+    SIGNAL_ITEMS,
+    SIGNALS_WITH_STAY,
+)
 from icuflow.operators import admission as adm
 from icuflow.operators import cohort as coh
 from icuflow.operators import comorbidity as com
@@ -26,7 +33,6 @@ from icuflow.operators import signals as sig
 from icuflow.sources.sinks import materialize, read_csv_export, write_csv
 from icuflow.sources.tables import Tables
 
-SIGNALS_WITH_STAY = ("hr", "blood_pressure", "body_temperature", "urine")
 MANIFEST = "_extraction_manifest"
 
 # Output tables in writing order: table name -> the job it holds.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icuflow.dictionaries import SIGNAL_ITEMS
+from icuflow.dictionaries import SIGNAL_ITEMS, SIGNALS_WITH_STAY
 from icuflow.models import logistic as lr
 from icuflow.operators import admission as adm
 from icuflow.operators import cohort as coh
@@ -27,8 +27,6 @@ from icuflow.sources import sinks
 from icuflow.sources.sinks import export_csv, materialize, write_parquet
 from icuflow.sources.tables import Tables
 
-# Signals whose series carry the ICU stay id (chart and output rows of the bedside items).
-SIGNALS_WITH_STAY = ("hr", "blood_pressure", "body_temperature", "urine")
 
 
 # ---------------------------------------------------------------- shared building blocks
