@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from icuflow.dictionaries import SIGNAL_ITEMS, signals_of_table
 from icuflow.functions.scalar import extract_number, to_fahrenheit
 
-SIGNAL_COLUMNS = ("feature", "subject_id", "hadm_id", "icustay_id", "itemid", "row_id", "charttime", "value")
-EVENT_TABLES = ("chartevents", "labevents", "outputevents")
 
 
 def feature_of_item(itemid: Column, signals: dict[str, tuple[int, ...]]) -> Column:

@@ -28,7 +28,6 @@ from icuflow.sources.sinks import export_csv, materialize, write_parquet
 from icuflow.sources.tables import Tables
 
 
-
 # ---------------------------------------------------------------- shared building blocks
 
 
