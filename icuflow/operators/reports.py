@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from icuflow.dictionaries import COMORBIDITIES, FEATURES
+from icuflow.functions.scalar import epoch_seconds
 from icuflow.operators.admission import admission_classes
 
 
@@ -83,19 +84,35 @@ def feature_coverage(events: DataFrame, cohort: DataFrame, features: tuple[str,
     return joined.select("feature", patients.alias("patients"), fraction.alias("fraction"))
 
 
+_NULL_DAY = -(2**62)
+
+
+def previous_admissions(admissions: DataFrame) -> DataFrame:
+    """Each admission paired with the patient's immediately preceding one (by admittime, then
+    hadm_id, null times first); admissions without a predecessor are left out.
+
+    The predecessor is the previous admission of the same day, or else the last admission of
+    the patient's previous day with admissions. Windows therefore span one patient-day's
+    admissions or one patient's days, never all of a patient's admissions at once.
+    """
+    day = F.coalesce(F.floor(epoch_seconds("admittime") / F.lit(86400)).cast("long"), F.lit(_NULL_DAY))
+    adm = admissions.select("subject_id", "hadm_id", "admittime").withColumn("day", day)
+    last_of_day = adm.groupBy("subject_id", "day").agg(F.max(F.struct("admittime", "hadm_id")).alias("last"))
+    by_day = Window.partitionBy("subject_id").orderBy("day")
+    carried = last_of_day.select("subject_id", "day", F.lag(F.col("last.hadm_id")).over(by_day).alias("prev_day_last"))
+    in_day = Window.partitionBy("subject_id", "day").orderBy(F.col("admittime").asc_nulls_first(), "hadm_id")
+    with_prev = adm.withColumn("in_day_prev", F.lag("hadm_id").over(in_day)).join(carried, ["subject_id", "day"])
+    prev = F.coalesce(F.col("in_day_prev"), F.col("prev_day_last"))
+    return with_prev.where(prev.isNotNull()).select("hadm_id", prev.alias("prev_hadm_id"), "subject_id")
+
+
 def admission_jaccard(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Jaccard index of each admission's diagnosis-code set with the patient's previous admission.
 
     Set sizes and intersections are counted with joins on (admission, code), so no admission's
     codes are ever gathered into one array.
     """
-    order = Window.partitionBy("subject_id").orderBy(F.col("admittime").asc_nulls_first(), "hadm_id")
-    pairs = (
-        admissions.select("subject_id", "hadm_id", "admittime")
-        .withColumn("prev_hadm_id", F.lag("hadm_id").over(order))
-        .where(F.col("prev_hadm_id").isNotNull())
-        .select("hadm_id", "prev_hadm_id", "subject_id")
-    )
+    pairs = previous_admissions(admissions)
     codes = diagnoses.where(F.col("icd9_code").isNotNull()).select("hadm_id", "icd9_code").distinct()
     sizes = codes.groupBy("hadm_id").agg(F.count(F.lit(1)).alias("n"))
     prev_codes = codes.select(F.col("hadm_id").alias("prev_hadm_id"), "icd9_code")

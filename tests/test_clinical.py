@@ -171,3 +171,13 @@ def test_extract_number(spark, text, expected):
 def test_to_fahrenheit(spark, value, expected):
     df = spark.createDataFrame([(value,)], "v double")
     assert df.select(to_fahrenheit("v")).first()[0] == pytest.approx(expected)
+
+
+def test_previous_admissions_cross_days_and_ties(spark):
+    from icuflow.operators.reports import previous_admissions
+
+    rows = [(1, 10, T0), (1, 11, T0), (1, 12, T0 + dt.timedelta(days=40)), (1, 13, T0 + dt.timedelta(days=40, hours=2)),
+            (2, 20, None), (2, 21, T0), (3, 30, T0)]
+    adm = spark.createDataFrame(rows, "subject_id long, hadm_id long, admittime timestamp_ntz")
+    got = {r["hadm_id"]: r["prev_hadm_id"] for r in previous_admissions(adm).collect()}
+    assert got == {11: 10, 12: 11, 13: 12, 21: 20}
