@@ -77,17 +77,18 @@ def extraction_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFra
     return {name: tables[name] for name in TABLE_ORDER}
 
 
-def _completed(spark: SparkSession, out_dir: str) -> dict[str, int]:
+def _completed(spark: SparkSession, out_dir: str, source_dir: str) -> dict[str, int]:
+    """Tables already written from the same source folder (a different source starts over)."""
     path = os.path.join(out_dir, MANIFEST)
     try:
-        rows = spark.read.schema("table_name string, row_count long").json(path).collect()
+        rows = spark.read.schema("table_name string, row_count long, source string").json(path).collect()
     except AnalysisException:
         return {}
-    return {r["table_name"]: r["row_count"] for r in rows}
+    return {r["table_name"]: r["row_count"] for r in rows if r["source"] == source_dir}
 
 
-def _record(spark: SparkSession, out_dir: str, name: str, count: int) -> None:
-    entry = spark.createDataFrame([(name, count)], "table_name string, row_count long")
+def _record(spark: SparkSession, out_dir: str, name: str, count: int, source_dir: str) -> None:
+    entry = spark.createDataFrame([(name, count, source_dir)], "table_name string, row_count long, source string")
     entry.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, MANIFEST, f"table={name}"))
 
 
@@ -95,12 +96,13 @@ def extract_all(spark: SparkSession, source_dir: str, out_dir: str, resume: bool
                 parallel_writes: int = 4) -> DataFrame:
     """Write all nineteen extraction tables under ``out_dir`` and return (table_name, row_count).
 
-    With ``resume`` a table already recorded in the manifest is kept; any other table is
+    With ``resume`` a table already recorded in the manifest for the same source folder is kept;
+    any other table is
     (re)written with overwrite, then counted from the written files and recorded. Up to
     ``parallel_writes`` tables are written at once: each is an independent Spark job, and
     submitting them from several threads lets small jobs share the cluster instead of queueing.
     """
-    done = _completed(spark, out_dir) if resume else {}
+    done = _completed(spark, out_dir, source_dir) if resume else {}
     order = {"gcs": ["icustay_id", "charttime"]}
     todo = {n: df for n, df in extraction_tables(spark, source_dir).items() if n not in done}
 
@@ -109,7 +111,7 @@ def extract_all(spark: SparkSession, source_dir: str, out_dir: str, resume: bool
         path = os.path.join(out_dir, name)
         write_csv(df, path, order_by=order.get(name))
         count = read_csv_export(spark, path, df.schema).count()
-        _record(spark, out_dir, name, count)
+        _record(spark, out_dir, name, count, source_dir)
         return name, count
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:

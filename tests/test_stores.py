@@ -78,3 +78,11 @@ def test_extraction_restart_after_a_failure_matches_one_run(spark, tmp_path, mon
         a = spark.read.option("header", True).csv(str(tmp_path / "a" / name))
         b = spark.read.option("header", True).csv(str(tmp_path / "b" / name))
         assert multiset(a.collect()) == multiset(b.collect()), name
+
+
+def test_extraction_into_the_same_folder_from_another_source_starts_over(spark, tmp_path):
+    out = str(tmp_path / "x")
+    small = {r["table_name"]: r["row_count"] for r in extraction.extract_all(spark, data_dir("sf0.001"), out).collect()}
+    larger = {r["table_name"]: r["row_count"] for r in extraction.extract_all(spark, data_dir("sf0.01"), out).collect()}
+    assert larger["hr"] > small["hr"]
+    assert spark.read.option("header", True).csv(os.path.join(out, "hr")).count() == larger["hr"]
