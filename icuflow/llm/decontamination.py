@@ -21,6 +21,11 @@ WORDS_PER_PASS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
+def lower_words(data: bytes) -> list[bytes]:
+    """Words in lower case, letters outside ASCII included."""
+    return plain_words(data.decode().lower().encode())
+
+
 def window_hashes(ids: np.ndarray, width: int) -> np.ndarray:
     """Karp-Rabin hash of every run of ``width`` numbers, modulo 2**64."""
     count = max(0, len(ids) - width + 1)
@@ -73,7 +78,7 @@ class ItemSet:
         self.hashes, self.owner, self.place = values[order], owner[order], place[order]
 
     def __call__(self, key, data: bytes) -> Iterator[tuple]:
-        text = [self.numbers.get(w, 0) for w in plain_words(data)]
+        text = [self.numbers.get(w, 0) for w in lower_words(data)]
         ids = np.array(text, np.uint64)
         known = np.convolve(ids > 0, np.ones(self.width, np.int64), "valid") == self.width if len(ids) >= self.width else []
         at = np.flatnonzero(known)
@@ -102,7 +107,7 @@ def blocks(items: DataFrame, words_per_pass: int) -> Iterator[list[tuple[object,
     """The items' words in groups of bounded size, fetched partition by partition."""
     block, size = [], 0
     for key, data in items.toLocalIterator():
-        words = plain_words(bytes(data))
+        words = lower_words(bytes(data))
         if block and size + len(words) > words_per_pass:
             yield block
             block, size = [], 0

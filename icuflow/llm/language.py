@@ -29,18 +29,19 @@ _PLAIN[[c for c in range(128) if not chr(c).isalpha()]] = 32
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Buckets and counts of the one- to three-character sequences of the lower-cased text."""
-    total = np.zeros(BUCKETS, np.int64)
-    for at in range(0, len(text), _CHUNK):
+    found = []
+    for at in range(0, max(1, len(text)), _CHUNK):  # a chunk overlaps the next by two characters
         codes = np.frombuffer(text[at:at + _CHUNK + 2].lower().encode("utf-32-le", "surrogatepass"), np.uint32)
         low = codes < 128
         codes = np.where(low, _PLAIN[np.where(low, codes, 0)], codes)
-        grams = codes * _MIX
-        for size in range(3):
-            total += np.bincount(grams >> np.uint32(16), minlength=BUCKETS)
-            grams = (grams[:-1] ^ (grams[:-1] >> np.uint32(15))) * _MIX + codes[size + 1:]
-            grams = grams * _MIX
-    found = np.flatnonzero(total)
-    return found, total[found]
+        single = codes * _MIX
+        double = (single[:-1] ^ codes[1:]) * _MIX
+        triple = (double[:-1] ^ codes[2:]) * _MIX
+        found.append(np.unique(np.concatenate([single, double, triple]) >> np.uint32(16), return_counts=True))
+    if len(found) == 1:
+        return found[0][0].astype(np.int64), found[0][1]
+    buckets, place = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+    return buckets.astype(np.int64), np.bincount(place, np.concatenate([f[1] for f in found])).astype(np.int64)
 
 
 class LanguageModel(NamedTuple):
@@ -100,9 +101,15 @@ def train_ftrl(
 
 
 def fit_heat(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature under which the true labels are likeliest, by golden-section search."""
+    """The temperature under which the true labels are likeliest, by golden-section search.
+
+    As if one more text had any label at random, so that flawless answers don't end in certainty.
+    """
+    doubt = 1 / (len(labels) + 1)
+
     def loss(log_heat: float) -> float:
-        return -np.log(softmax(scores / np.exp(log_heat))[np.arange(len(labels)), labels] + 1e-300).mean()
+        logs = np.log(softmax(scores / np.exp(log_heat)) + 1e-300)
+        return -((1 - doubt) * logs[np.arange(len(labels)), labels] + doubt * logs.mean(axis=1)).mean()
 
     low, high, ratio = -3.0, 3.0, (np.sqrt(5) - 1) / 2
     for _ in range(40):
@@ -156,15 +163,15 @@ def train_language_model(
 
     def described(key, text: str, lang: str):
         buckets, counts = gram_counts(text)
-        yield key, lang, buckets.tolist(), counts.tolist()
+        yield key, lang, buckets.astype(np.uint16).tobytes(), counts.astype(np.uint32).tobytes()
 
-    schema = fields(labelled.withColumn("_place", place).select("_place"), "_place", ("lang", "string"), ("buckets", "array<int>"), ("counts", "array<int>"))
+    schema = fields(labelled.withColumn("_place", place).select("_place"), "_place", ("lang", "string"), ("buckets", "binary"), ("counts", "binary"))
     sample = map_rows(labelled.where(place < share).select(place.alias("_place"), "_text", "_lang"), described, schema)
     rows = sorted(sample.collect(), key=lambda r: (r["_place"], r["lang"], r["buckets"]))
     examples = []
     for r in rows:
-        buckets = np.array(r["buckets"], np.int64)
-        examples.append((buckets, tf_idf(idf, buckets, np.array(r["counts"], np.float64)), languages.index(r["lang"])))
+        buckets, counts = np.frombuffer(r["buckets"], np.uint16).astype(np.int64), np.frombuffer(r["counts"], np.uint32)
+        examples.append((buckets, tf_idf(idf, buckets, counts), languages.index(r["lang"])))
     apart = examples[::5] if len(examples) >= 5 else []
     weights = train_ftrl([e for i, e in enumerate(examples) if i % 5 or not apart], len(languages))
     heat = 1.0

@@ -39,13 +39,8 @@ def fingerprint(data: bytes, shingle: int = 3) -> int:
     words = data.lower().split()
     if not words:
         return 0
-    line = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    last = ends[shingle - 1:].tolist() or [len(line)]
-    hashes = np.fromiter(
-        (xxhash.xxh64_intdigest(line[a:b], HASH_SEED) for a, b in zip(starts.tolist(), last)), np.uint64, len(last)
-    )
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle)))) if len(words) >= shingle else [b" ".join(words)]
+    hashes = np.array([xxhash.xxh64_intdigest(s, HASH_SEED) for s in shingles], np.uint64)
     counts = np.zeros(64, np.int64)
     for at in range(0, len(hashes), _CHUNK):
         octets = hashes[at:at + _CHUNK].astype("<u8").view(np.uint8).reshape(-1, 8)
