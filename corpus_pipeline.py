@@ -1,6 +1,7 @@
 """From raw documents to a training mixture, in five stored stages.
 
-Each stage works on what the one before it kept. Every stage but the last returns the columns of
+Each stage works on what the one before it kept. Decisions are made by ``doc_id``, null being an
+id like any other; where several rows have one id, the stages that deduplicate or mix take one. Every stage but the last returns the columns of
 ``documents``; the last returns the documents in the order and as often as they are to be read.
 """
 
@@ -26,13 +27,15 @@ def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text; of rows that repeat an id, one is taken."""
-    return keep_ids(one_row_per_id(docs), exact_duplicates(docs).where("kept"))
+    docs = one_row_per_id(docs)
+    return keep_ids(docs, exact_duplicates(docs).where("kept"))
 
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one whose id names the group."""
+    docs = one_row_per_id(docs)
     groups = near_duplicates(docs, shingle=3, bits=2)
-    return keep_ids(one_row_per_id(docs), groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return keep_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,6 +46,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mixture: a row with its text for each time that a document is read."""
+    docs = one_row_per_id(docs)
     order = mix_sources(docs).select(F.col("doc_id").alias("_read"), "weight", "epoch", "block_key", "order_key")
     texts = docs.select("doc_id", "text", "source")
     return texts.join(order, texts["doc_id"].eqNullSafe(order["_read"])).drop("_read")

@@ -139,12 +139,14 @@ def describe(tree: PageTree, show_tags: bool = True) -> np.ndarray:
     for at, e in enumerate(tree.elements):
         above = rows[e.parent] if at else [0.0] * len(PRIOR)
         article = float(show_tags and e.tag in ARTICLE)
-        within_article, within_around = max(above[1], above[6]), max(above[2], above[3], above[5], above[7])
-        boilerplate = float(bool(e.names) and e.tag not in ARTICLE and _BOILERPLATE.search(e.names) is not None)
+        around = float(show_tags and e.tag in AROUND)
+        boilerplate = float(e.tag not in ARTICLE and _BOILERPLATE.search(e.names) is not None)
+        named_content = float(not boilerplate and _CONTENT.search(e.names) is not None)
+        # What surrounds an article ends at it, and what it holds ends at the next surrounding element.
+        within_article = max(above[1], above[6]) * (1 - max(around, boilerplate))
+        within_around = max(above[2], above[3], above[5], above[7]) * (1 - article)
         rows.append([
-            1.0, article, float(show_tags and e.tag in AROUND), boilerplate,
-            float(bool(e.names) and not boilerplate and _CONTENT.search(e.names) is not None),
-            float(show_tags and e.tag == "header" and not within_article),
+            1.0, article, around, boilerplate, named_content, float(show_tags and e.tag == "header" and not within_article),
             within_article, within_around, float(len(e.tag) == 2 and e.tag[0] == "h" and e.tag[1].isdigit()), float(e.tag == "p"),
             math.log1p(lengths[at]) / 5, links[at] / lengths[at] if lengths[at] else 0.0,
         ])

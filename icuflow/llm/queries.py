@@ -6,6 +6,8 @@ texts, so that runs can be compared cheaply; the operators themselves return the
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,3 +89,8 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The document that stays for each document, with the digest of its normalised text."""
     found = exact_duplicates(read(spark, sf_dir, "documents"), digest_all=True)
     return found.withColumnRenamed("digest", "text_sha256")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL that states the result of the job of that name, over views named like the tables."""
+    return (Path(__file__).parent / f"{name}.sql").read_text()

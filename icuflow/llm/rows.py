@@ -59,7 +59,8 @@ def keep_ids(df: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame
 
 
 def one_row_per_id(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``df`` with a single row for every id; tables without repeated ids are returned as they are."""
+    """``df`` with a single row for every id, always the same one; unchanged if no id repeats."""
     if df.groupBy(id_col).count().where("count > 1").isEmpty():
         return df
-    return df.dropDuplicates([id_col])
+    first = F.min_by(F.struct(*[F.col(c) for c in df.columns]), F.xxhash64(*df.columns))
+    return df.groupBy(F.col(id_col).alias("_id")).agg(first.alias("_row")).select("_row.*")
