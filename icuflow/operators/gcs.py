@@ -132,13 +132,3 @@ def gcs_with_subject(gcs: DataFrame, cohort: DataFrame) -> DataFrame:
     return joined.select(
         "icustay_id", "charttime", "subject_id", "gcs", "gcsmotor", "gcsverbal", "gcseyes", "endotrachflag"
     )
-
-
-def number_observations(df: DataFrame, key: str = "icustay_id", ts: str = "charttime", name: str = "rn") -> DataFrame:
-    """Number each key's rows 1, 2, ... in time order (ties in arbitrary but fixed order).
-
-    The coma score does not need it (it finds predecessors with :func:`with_previous_group`);
-    it is kept for callers that want explicit observation numbers.
-    """
-    order = Window.partitionBy(key).orderBy(F.col(ts).asc_nulls_first())
-    return df.withColumn(name, F.row_number().over(order))

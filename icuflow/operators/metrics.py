@@ -168,7 +168,7 @@ def roc_curve(preds: DataFrame, buckets: int = 256) -> DataFrame:
         _div(F.lit(0), F.col("n")).alias("fpr"),
         _div(F.lit(0), F.col("p")).alias("tpr"),
     )
-    return origin.unionByName(points)
+    return origin.unionByName(points).orderBy(F.desc_nulls_first("threshold"))
 
 
 def roc_auc(preds: DataFrame, buckets: int = 256) -> DataFrame:

@@ -4,17 +4,19 @@ Each event table is scanned once: the chart rows of the four bedside signals and
 score items, the lab rows of the seven lab signals and the urine rows are filtered in one pass
 per table and stored once in the work folder; every signal table is then a cheap projection of
 that stored long table. Each output table is written with overwrite and recorded in a small
-manifest after its write commits, so a restarted run skips the tables already complete and
-rewrites the one that was interrupted; nothing is ever appended twice.
+manifest after its write commits. A run that was stopped is resumed if the raw files are still the
+same: the tables it completed are skipped. In all other cases every table is written anew;
+nothing is ever appended twice.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from icuflow.dictionaries import (
@@ -31,7 +33,7 @@ from icuflow.operators import comorbidity as com
 from icuflow.operators import gcs as gcs_ops
 from icuflow.operators import signals as sig
 from icuflow.sources.sinks import materialize, read_csv_export, write_csv
-from icuflow.sources.tables import Tables
+from icuflow.sources.tables import CLINICAL_TABLES, Tables, table_path
 
 MANIFEST = "_extraction_manifest"
 
@@ -43,8 +45,9 @@ TABLE_ORDER: tuple[str, ...] = (
 )
 
 
-def _filtered_events(t: Tables) -> dict[str, DataFrame]:
-    """One stored, item-filtered pass per event table (chart rows keep the coma-score items)."""
+def _filtered_events(t: Tables, wanted: set[str]) -> dict[str, DataFrame]:
+    """One stored, item-filtered pass per event table that the ``wanted`` outputs need (chart rows
+    keep the coma-score items)."""
     chart_ids = sorted(
         {i for f, (tb, ids) in SIGNAL_ITEMS.items() if tb == "chartevents" for i in ids}
         | set(GCS_MOTOR_ITEMS + GCS_VERBAL_ITEMS + GCS_EYES_ITEMS)
@@ -52,17 +55,20 @@ def _filtered_events(t: Tables) -> dict[str, DataFrame]:
     chart = t.get("chartevents").where(F.col("itemid").isin(chart_ids))
     lab_ids = sorted({i for f, (tb, ids) in SIGNAL_ITEMS.items() if tb == "labevents" for i in ids})
     out_ids = sorted({i for f, (tb, ids) in SIGNAL_ITEMS.items() if tb == "outputevents" for i in ids})
-    return {
-        "chartevents": materialize(chart, "extract-chart"),
-        "labevents": materialize(t.get("labevents").where(F.col("itemid").isin(lab_ids)), "extract-lab"),
-        "outputevents": materialize(t.get("outputevents").where(F.col("itemid").isin(out_ids)), "extract-output"),
+    events = {
+        "chartevents": chart,
+        "labevents": t.get("labevents").where(F.col("itemid").isin(lab_ids)),
+        "outputevents": t.get("outputevents").where(F.col("itemid").isin(out_ids)),
     }
+    needed = {table for feature, (table, _) in SIGNAL_ITEMS.items() if feature in wanted}
+    needed |= {"chartevents"} if "gcs" in wanted else set()
+    return {name: materialize(df, f"extract-{name}") if name in needed else df for name, df in events.items()}
 
 
-def extraction_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The nineteen extraction results, keyed by output table name (lazy)."""
+def extraction_tables(spark: SparkSession, source_dir: str, wanted: set[str] = frozenset(TABLE_ORDER)) -> dict[str, DataFrame]:
+    """The ``wanted`` extraction results, keyed by output table name (lazy)."""
     t = Tables(spark, source_dir)
-    events = _filtered_events(t)
+    events = _filtered_events(t, wanted)
     cohort = coh.icu_cohort(t.get("icustays"), t.get("patients"))
     tables: dict[str, DataFrame] = {
         "patients": coh.patient_demographics(t.get("patients")),
@@ -74,21 +80,31 @@ def extraction_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFra
         tables[feature] = sig.signal_series(events[table], ids, with_icustay=feature in SIGNALS_WITH_STAY)
     for name in COMORBIDITIES:
         tables[name] = com.comorbidity_patients(t.get("diagnoses_icd"), name)
-    return {name: tables[name] for name in TABLE_ORDER}
+    return {name: tables[name] for name in TABLE_ORDER if name in wanted}
 
 
-def _completed(spark: SparkSession, out_dir: str, source_dir: str) -> dict[str, int]:
-    """Tables already written from the same source folder (a different source starts over)."""
-    path = os.path.join(out_dir, MANIFEST)
+_RUN = "_run"
+_ENTRY = "table_name string, row_count long, run string, source string"
+
+
+def _source_state(spark: SparkSession, source_dir: str) -> str:
+    """A digest of the names, sizes and times of the raw tables' files."""
+    paths = [table_path(source_dir, name) for name in CLINICAL_TABLES]
+    files = spark.read.format("binaryFile").load(paths)
+    state = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"))
+    return "{n}-{h}".format(**state.first().asDict())
+
+
+def _manifest(spark: SparkSession, out_dir: str) -> dict[str, Row]:
     try:
-        rows = spark.read.schema("table_name string, row_count long, source string").json(path).collect()
+        rows = spark.read.schema(_ENTRY).json(os.path.join(out_dir, MANIFEST)).collect()
     except AnalysisException:
         return {}
-    return {r["table_name"]: r["row_count"] for r in rows if r["source"] == source_dir}
+    return {r["table_name"]: r for r in rows}
 
 
-def _record(spark: SparkSession, out_dir: str, name: str, count: int, source_dir: str) -> None:
-    entry = spark.createDataFrame([(name, count, source_dir)], "table_name string, row_count long, source string")
+def _record(spark: SparkSession, out_dir: str, name: str, count: int | None, run: str, source: str) -> None:
+    entry = spark.createDataFrame([(name, count, run, source)], _ENTRY)
     entry.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, MANIFEST, f"table={name}"))
 
 
@@ -96,25 +112,33 @@ def extract_all(spark: SparkSession, source_dir: str, out_dir: str, resume: bool
                 parallel_writes: int = 4) -> DataFrame:
     """Write all nineteen extraction tables under ``out_dir`` and return (table_name, row_count).
 
-    With ``resume`` a table already recorded in the manifest for the same source folder is kept;
-    any other table is
-    (re)written with overwrite, then counted from the written files and recorded. Up to
+    With ``resume``, a run that was stopped goes on with the tables it had not completed, provided
+    that no raw file has changed since; a finished run is never resumed. Each table is written
+    with overwrite, then counted from the written files and recorded under the run's own id. Up to
     ``parallel_writes`` tables are written at once: each is an independent Spark job, and
     submitting them from several threads lets small jobs share the cluster instead of queueing.
     """
-    done = _completed(spark, out_dir, source_dir) if resume else {}
+    source, manifest = _source_state(spark, source_dir), _manifest(spark, out_dir)
+    last = manifest.get(_RUN)
+    if resume and last and last["row_count"] is None and last["source"] == source:
+        run = last["run"]
+    else:
+        run = uuid.uuid4().hex
+        _record(spark, out_dir, _RUN, None, run, source)
+    done = {n: r["row_count"] for n, r in manifest.items() if n != _RUN and r["run"] == run}
     order = {"gcs": ["icustay_id", "charttime"]}
-    todo = {n: df for n, df in extraction_tables(spark, source_dir).items() if n not in done}
+    todo = extraction_tables(spark, source_dir, set(TABLE_ORDER) - set(done))
 
     def export(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, df = item
         path = os.path.join(out_dir, name)
         write_csv(df, path, order_by=order.get(name))
         count = read_csv_export(spark, path, df.schema).count()
-        _record(spark, out_dir, name, count, source_dir)
+        _record(spark, out_dir, name, count, run, source)
         return name, count
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         counts = {**done, **dict(pool.map(export, todo.items()))}
+    _record(spark, out_dir, _RUN, len(counts), run, source)
     rows = [(name, int(counts[name])) for name in TABLE_ORDER]
     return spark.createDataFrame(rows, "table_name string, row_count long")

@@ -437,7 +437,7 @@ def build_patient_graph(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten patients most similar to the default source patient by Jaccard index."""
     t = Tables(spark, source_dir)
-    sets = gr.concept_sets(latest_of(t))
+    sets = materialize(gr.concept_sets(latest_of(t)), "concept-sets")
     return gr.similar_patients(sets, t.get("patients"), default_source(t), k=10)
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import types as T
 
 from icuflow.session import scratch_path
 from icuflow.sources.sinks import TIMESTAMP_FORMAT
+from icuflow.sources.tables import SCHEMAS, table_path
 
 RAW_CSV_OPTIONS: dict[str, str] = {
     "header": "true",
     "mode": "DROPMALFORMED",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "enforceSchema": "true",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -36,9 +36,9 @@ def table_name_from_path(path: str) -> str:
     return re.sub(r"\.csv$", "", base, flags=re.IGNORECASE)
 
 
-def _file_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+def _file_schema(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool) -> T.StructType:
     """The declared schema re-ordered to the file's header, matching names without case."""
-    header = spark.read.option("header", "true").option("multiLine", "true").csv(path).columns
+    header = spark.read.option("header", "true").option("multiLine", multi_line).csv(path).columns
     declared = {f.name.lower(): f for f in schema.fields}
     fields = []
     for name in header:
@@ -50,16 +50,19 @@ def _file_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.Stru
     return T.StructType(fields)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, view_name: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, view_name: str | None = None,
+             multi_line: bool = False, store_at: str | None = None) -> DataFrame:
     """Read one headed CSV export as a typed table and register it as a temporary view.
 
     Malformed lines (wrong field count or values that do not parse as the declared type) are
     dropped. The parsed rows are stored once as Parquet under the work folder, which fixes the
-    set of dropped lines for every later query.
+    set of dropped lines for every later query; ``store_at`` names another place for them. A
+    large file is parsed by many tasks. With ``multi_line``, quoted values may hold line breaks,
+    but then a file can't be split and one task parses all of it.
     """
-    file_schema = _file_schema(spark, path, schema)
-    parsed = spark.read.schema(file_schema).options(**RAW_CSV_OPTIONS).csv(path)
-    stored_at = scratch_path(spark, f"ingest-{table_name_from_path(path).lower()}")
+    file_schema = _file_schema(spark, path, schema, multi_line)
+    parsed = spark.read.schema(file_schema).options(**RAW_CSV_OPTIONS, multiLine=multi_line).csv(path)
+    stored_at = store_at or scratch_path(spark, f"ingest-{table_name_from_path(path).lower()}")
     parsed.write.mode("overwrite").parquet(stored_at)
     table = spark.read.parquet(stored_at).select(*[f.name for f in schema.fields])
     table.createOrReplaceTempView(view_name or table_name_from_path(path))
@@ -69,3 +72,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, view_name: st
 def register_tables(spark: SparkSession, paths: dict[str, T.StructType]) -> dict[str, DataFrame]:
     """Ingest many exports (path -> schema); each view is named after its file."""
     return {table_name_from_path(p): read_csv(spark, p, s) for p, s in paths.items()}
+
+
+def ingest_exports(spark: SparkSession, paths: list[str], out_dir: str, multi_line: bool = False) -> str:
+    """Store raw CSV exports as the table folder that every job starts from; returns ``out_dir``.
+
+    Each file is named after its table, whatever the case (``CHARTEVENTS.csv``), and is read with
+    that table's declared schema.
+    """
+    for path in paths:
+        name = table_name_from_path(path).lower()
+        read_csv(spark, path, SCHEMAS[name], multi_line=multi_line, store_at=table_path(out_dir, name))
+    return out_dir

@@ -147,8 +147,18 @@ def test_random_walk_matches_unrolled_iterations(spark):
         for s, d in links:
             nxt[index[d]] += 0.85 * r[index[s]] / out_deg[s]
         r = nxt
-    got = {row["id"]: row["r"] for row in gr.random_walk_scores(edges, 1, iterations=7, cut_every=3).collect()}
-    assert all(got.get(v, 0.0) == pytest.approx(r[index[v]]) for v in ids)
+    for edges_per_part in (1, 2, 4096):
+        walked = gr.random_walk_scores(edges, 1, iterations=7, cut_every=3, edges_per_part=edges_per_part)
+        got = {row["id"]: row["r"] for row in walked.collect()}
+        assert all(got.get(v, 0.0) == pytest.approx(r[index[v]]) for v in ids)
+
+
+def test_edges_of_a_concept_shared_by_all_patients_are_split(spark):
+    shared = spark.range(1, 1001).selectExpr("0L AS src", "id AS dst")
+    links = shared.union(shared.select("dst", "src"))
+    stored = gr.walk_edges(links, edges_per_part=50).repartition(8, "src", "part")
+    spread = stored.where("src = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert len(spread) > 4 and max(r["count"] for r in spread) < 500
 
 
 def test_clusters_keep_identical_patients_together(spark):

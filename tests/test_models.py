@@ -34,8 +34,14 @@ def test_binary_metrics_null_on_zero_divisor(spark):
 
 
 def test_roc_curve_and_auc(spark):
-    pts = [(r["fpr"], r["tpr"]) for r in mt.roc_curve(_preds(spark)).collect()]
-    assert sorted(pts) == sorted([(0, 0), (0, 1 / 3), (0.5, 2 / 3), (0.5, 1), (1, 1)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = mt.roc_curve(_preds(spark)).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [(r["fpr"], r["tpr"]) for r in rows] == [(0, 0), (0, 1 / 3), (0.5, 2 / 3), (0.5, 1), (1, 1)]
+    assert rows[0]["threshold"] is None
+    assert [r["threshold"] for r in rows[1:]] == sorted((r["threshold"] for r in rows[1:]), reverse=True)
     assert mt.roc_auc(_preds(spark)).first()["auc"] == pytest.approx(0.75)
 
 

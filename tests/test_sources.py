@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from icuflow.operators import gcs as gcs_ops
 from icuflow.operators import metrics as mt
 from icuflow.operators.cohort import COHORT_COLUMNS
+from icuflow.plans import jobs
 from icuflow.sources import sinks
-from icuflow.sources.csv import read_csv, register_tables, table_name_from_path
-from icuflow.sources.tables import SCHEMAS
+from icuflow.sources.csv import ingest_exports, read_csv, register_tables, table_name_from_path
+from icuflow.sources.tables import SCHEMAS, read_table
+from tests.support import data_dir, multiset
 
 
 def test_csv_ingest_drops_malformed_lines_whatever_is_selected(spark, tmp_path):
@@ -50,15 +51,35 @@ def test_csv_export_round_trip_keeps_blanks_empty_text_and_nulls(spark, tmp_path
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
 
 
-def test_weighted_mean_and_observation_numbers(spark):
+def test_weighted_mean(spark):
     batches = spark.createDataFrame([(0, 1.0, 10), (0, 4.0, 30), (1, 2.0, 5)], "epoch int, loss double, rows long")
     means = {r["epoch"]: r["loss"] for r in mt.weighted_mean(batches, ["epoch"], "loss", "rows").collect()}
     assert means == {0: 3.25, 1: 2.0}
-    t0 = dt.datetime(2150, 1, 1)
-    obs = spark.createDataFrame([(1, t0 + dt.timedelta(hours=h)) for h in (3, 1, 2)], "icustay_id long, charttime timestamp_ntz")
-    got = {r["charttime"].hour: r["rn"] for r in gcs_ops.number_observations(obs).collect()}
-    assert got == {1: 1, 2: 2, 3: 3}
 
 
 def test_cohort_columns_are_declared():
     assert COHORT_COLUMNS[:3] == ("subject_id", "hadm_id", "icustay_id")
+
+
+def test_line_breaks_in_values_need_the_multi_line_option(spark, tmp_path):
+    # Made-up export with a quoted line break.
+    path = tmp_path / "D_LABITEMS.csv"
+    path.write_text('itemid,label,fluid,category,loinc_code\n1,"two\nlines",Blood,Chemistry,x\n2,one,Blood,Chemistry,y\n')
+    whole = read_csv(spark, str(path), SCHEMAS["d_labitems"], multi_line=True)
+    assert {r["label"] for r in whole.collect()} == {"two\nlines", "one"}
+    assert [r["itemid"] for r in read_csv(spark, str(path), SCHEMAS["d_labitems"]).collect()] == [2]
+
+
+def test_jobs_start_from_exports_that_many_tasks_parse(spark, tmp_path):
+    source, exports = data_dir("sf0.01"), []
+    for name in ("patients", "icustays"):
+        table = read_table(spark, source, name)
+        sinks.write_csv(table, str(tmp_path / f"{name.upper()}.csv"), single_file=True)
+        exports.append(str(tmp_path / f"{name.upper()}.csv"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        folder = ingest_exports(spark, exports, str(tmp_path / "tables"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(list((tmp_path / "tables" / "patients.parquet").glob("part-*"))) > 1
+    assert multiset(jobs.icu_cohort(spark, folder).collect()) == multiset(jobs.icu_cohort(spark, source).collect())

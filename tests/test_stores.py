@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,37 @@ def test_extraction_into_the_same_folder_from_another_source_starts_over(spark,
     larger = {r["table_name"]: r["row_count"] for r in extraction.extract_all(spark, data_dir("sf0.01"), out).collect()}
     assert larger["hr"] > small["hr"]
     assert spark.read.option("header", True).csv(os.path.join(out, "hr")).count() == larger["hr"]
+
+
+def _counts(spark, source, out):
+    """Reported counts of a run, checked against the files it left."""
+    counts = {r["table_name"]: r["row_count"] for r in extraction.extract_all(spark, source, out).collect()}
+    for name in ("patients", "hr", "gcs"):
+        assert spark.read.option("header", True).csv(os.path.join(out, name)).count() == counts[name]
+    return counts
+
+
+def test_rerun_after_the_source_was_refreshed_writes_everything_anew(spark, tmp_path):
+    source, out = tmp_path / "raw", str(tmp_path / "out")
+    shutil.copytree(data_dir("sf0.001"), source, copy_function=shutil.copyfile)
+    small = _counts(spark, str(source), out)
+    for name in ("patients", "chartevents", "icustays"):
+        (source / f"{name}.parquet").write_bytes(open(os.path.join(data_dir("sf0.01"), f"{name}.parquet"), "rb").read())
+    assert _counts(spark, str(source), out)["patients"] > small["patients"]
+
+
+def test_a_stopped_run_of_another_source_leaves_nothing_behind(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    first = _counts(spark, data_dir("sf0.001"), out)
+    with monkeypatch.context() as patched:
+        real = extraction._record
+
+        def stop(spark, out_dir, name, count, *rest):
+            if name == "hr":
+                raise RuntimeError("stopped part way")
+            real(spark, out_dir, name, count, *rest)
+
+        patched.setattr(extraction, "_record", stop)
+        with pytest.raises(RuntimeError):
+            extraction.extract_all(spark, data_dir("sf0.01"), out, parallel_writes=1)
+    assert _counts(spark, data_dir("sf0.001"), out) == first
