@@ -202,7 +202,11 @@ def train_page_model(
     weights near PRIOR; features that no sampled page shows stay there.
     """
     named = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]"))
-    rows = named.select(F.xxhash64(id_col, html_col).alias("_key"), html_col).orderBy("_key").limit(sample).collect()
+    key = F.xxhash64(id_col)
+    # Only keys are sorted; then the pages up to the last chosen key are fetched.
+    last = named.select(key.alias("_key")).distinct().orderBy("_key").limit(sample).agg(F.max("_key")).first()[0]
+    chosen = named.where(key <= last) if last is not None else named.limit(0)
+    rows = chosen.select(key.alias("_key"), html_col).orderBy("_key", html_col).limit(sample).collect()
     examples = []
     for _, html in rows:
         tree = parse_page(html)
