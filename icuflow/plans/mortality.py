@@ -112,24 +112,50 @@ def batch_weighted_means(spark: SparkSession, source_dir: str) -> DataFrame:
     return mt.batch_weighted_means(sequence_training(spark, source_dir)[3])
 
 
+def study_report(scored: DataFrame) -> DataFrame:
+    """The confusion matrix of scored sequences with their loss, accuracy in percent and ROC area.
+
+    Four rows, one per true and predicted class; the three overall figures are equal in all.
+    """
+    preds = mt.logits_to_predictions(scored)
+    overall = {**mt.evaluate_logits(scored).first().asDict(), **mt.roc_auc(preds).first().asDict()}
+    return mt.confusion_matrix(preds).select("*", *[F.lit(v).cast("double").alias(k) for k, v in overall.items()])
+
+
 def gru_study(spark: SparkSession, source_dir: str, out_dir: str, seed: int = 1) -> DataFrame:
     """Sequence-model study: matrices, 60/20/20 split, training, best epoch, test metrics and ROC.
 
-    Writes the kept weights, learning curves, metrics and the ROC curve under ``out_dir`` and
-    returns the test patients' predictions.
+    Writes the kept weights, learning curves, metrics, the report and the ROC curve under
+    ``out_dir`` and returns the test patients' logits, scored with the weights as stored.
     """
     seqs, split, best, stats, _ = sequence_training(spark, source_dir, seed=seed)
     params = best if best is not None else gru.init_params(gru.SEQUENCE_MODEL, seed)
     gru.save_params(spark, params, f"{out_dir}/weights")
-    scored = gru.score_sequences(_side(seqs, split, "test"), params)
-    preds = materialize(mt.logits_to_predictions(scored), "gru-test-predictions")
+    kept = gru.load_params(spark, f"{out_dir}/weights")
+    scored = materialize(gru.score_sequences(_side(seqs, split, "test"), kept), "gru-test-logits")
+    preds = mt.logits_to_predictions(scored)
     write_csv(mt.learning_curves(stats), f"{out_dir}/learning_curves", single_file=True)
     write_csv(mt.binary_metrics(preds), f"{out_dir}/binary_metrics", single_file=True)
     write_csv(mt.roc_curve(preds), f"{out_dir}/roc_curve", order_by=["fpr", "tpr"])
     write_csv(mt.roc_auc(preds), f"{out_dir}/roc_auc", single_file=True)
-    return preds
+    write_csv(study_report(scored), f"{out_dir}/report", single_file=True)
+    return scored
 
 
 def gru_mortality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sequence-model study with its outputs under the session's output root."""
-    return gru_study(spark, source_dir, output_path(spark, "gru_mortality"))
+    """Predictions for the test patients of the sequence-model study, whose outputs are stored."""
+    return mt.logits_to_predictions(gru_study(spark, source_dir, output_path(spark, "gru_mortality")))
+
+
+def sequence_study_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the trained sequence model does on the held-out test patients."""
+    return study_report(gru_study(spark, source_dir, output_path(spark, "sequence_study")))
+
+
+def score_with_stored_model(spark: SparkSession, source_dir: str, model_dir: str) -> DataFrame:
+    """Each cohort patient's logits and probability of death under the model stored in ``model_dir``."""
+    scored = gru.score_sequences(sequences_of(Tables(spark, source_dir)), gru.load_params(spark, model_dir))
+    return scored.select(
+        "subject_id", F.element_at("logits", 1).alias("logit_0"), F.element_at("logits", 2).alias("logit_1"),
+        mt.class1_probability(F.col("logits")).alias("score"),
+    )

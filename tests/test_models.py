@@ -10,6 +10,7 @@ from icuflow.dictionaries import FEATURES
 from icuflow.models import logistic as lr
 from icuflow.operators import datasets as ds
 from icuflow.operators import metrics as mt
+from icuflow.plans.mortality import study_report
 
 LABELS = [1, 1, 1, 0, 0]
 SCORES = [0.9, 0.6, 0.4, 0.6, 0.1]
@@ -169,3 +170,28 @@ def test_logistic_rejects_nulls_and_single_class(spark):
         lr.fit_logistic(spark.createDataFrame(base + [(9, *([None] * len(FEATURES)), 1)], schema))
     with pytest.raises(lr.TrainingDataError, match="single class"):
         lr.fit_logistic(spark.createDataFrame([r[:-1] + (1,) for r in base], schema))
+
+
+def test_learning_curves_and_best_epoch_with_a_tie(spark):
+    rows = [(e, "train", 0, b, 1.0 + b, 50.0 * b, 10 * (1 + 2 * b)) for e in range(3) for b in range(2)]
+    rows += [(0, "valid", 0, 0, 0.9, 60.0, 8), (1, "valid", 0, 0, 0.8, 75.0, 8), (2, "valid", 0, 0, 0.7, 75.0, 8)]
+    stats = spark.createDataFrame(rows, "epoch int, split string, shard int, batch int, loss double, accuracy double, rows long")
+    curves = mt.learning_curves(stats)
+    assert [tuple(r) for r in curves.collect()] == [(0, 1.75, 0.9, 37.5, 60.0), (1, 1.75, 0.8, 37.5, 75.0), (2, 1.75, 0.7, 37.5, 75.0)]
+    assert mt.best_epoch(curves).first()["epoch"] == 1
+    assert mt.best_epoch(curves.withColumn("valid_accuracy", F.lit(0.0))).count() == 0
+
+
+def test_class_counts_put_the_largest_first(spark):
+    labels = spark.createDataFrame([(1,), (0,), (1,), (2,), (0,), (1,)], "label int")
+    assert [tuple(r) for r in ds.class_counts(labels).collect()] == [(1, 3), (0, 2), (2, 1)]
+
+
+def test_study_report_covers_every_scored_patient(spark):
+    rows = [(1, 1, [0.0, 2.0]), (2, 1, [1.0, 0.0]), (3, 0, [3.0, 0.0]), (4, 0, [1.0, 0.5])]
+    report = study_report(spark.createDataFrame(rows, "subject_id long, label int, logits array<double>")).collect()
+    assert {(r["true_class"], r["predicted_class"]): (r["count"], r["fraction"]) for r in report} == {
+        (0, 0): (2, 1.0), (0, 1): (0, 0.0), (1, 0): (1, 0.5), (1, 1): (1, 0.5)}
+    assert {(r["accuracy"], r["auc"]) for r in report} == {(75.0, 0.75)}
+    expected = np.mean([np.log(np.exp(x).sum()) - x[y] for _, y, x in rows])
+    assert report[0]["loss"] == pytest.approx(expected)
