@@ -21,6 +21,10 @@ class TrainingDataError(ValueError):
     """The training rows cannot define the model (null features or a single class)."""
 
 
+class SingleClassError(TrainingDataError):
+    """The training rows hold one label only."""
+
+
 def check_training_rows(df: DataFrame, features: tuple[str, ...] = FEATURES) -> int:
     """Reject null features and single-class labels with a clear error; return the row count."""
     any_null = F.lit(False)
@@ -36,7 +40,7 @@ def check_training_rows(df: DataFrame, features: tuple[str, ...] = FEATURES) ->
         bad = [f for f in features if stats[f"null_{f}"]]
         raise TrainingDataError(f"{stats['null_rows']} training rows have null features: {', '.join(bad)}")
     if stats["classes"] < 2:
-        raise TrainingDataError("training rows hold a single class; logistic regression needs both labels")
+        raise SingleClassError("training rows hold a single class; logistic regression needs both labels")
     return int(stats["n"])
 
 
@@ -69,6 +73,14 @@ def coefficients(spark: SparkSession, model: LogisticRegressionModel, features:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def log_losses(model: LogisticRegressionModel, df: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
+    """Minus the log of the probability given to each row's true label, finite for any margin."""
+    margin = vector_to_array(F.col("rawPrediction")).getItem(1)
+    against = F.when(F.col("label") == 1, -margin).otherwise(margin)
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    return model.transform(assemble(df, features)).select("subject_id", loss.alias("loss"))
+
+
 def predict_logistic(model: LogisticRegressionModel, df: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
     """Probability of class 1 and the class predicted at probability 0.5 (margin > 0)."""
     scored = model.transform(assemble(df, features))

@@ -54,6 +54,8 @@ def _params() -> dict[str, str]:
         p[f"{prefix}_case"], p[f"{prefix}_items"] = _case(table)
     for n in COMORBIDITIES:
         p[n] = code_condition(n)
+    p["patient_mean_columns"] = ", ".join(f"avg(number) FILTER (WHERE feature = '{f}') AS {f}" for f in FEATURES)
+    p["feature_names"] = ", ".join(FEATURES)
     p["pivot_columns"] = ", ".join(f"max(CASE WHEN v.feature = '{f}' THEN v.value END) AS {f}" for f in FEATURES)
     p["seed_columns"] = ", ".join(
         f"CASE WHEN hour = 0 AND coalesce(sum({f}) OVER (PARTITION BY subject_id) = 0, true) "
@@ -128,6 +130,9 @@ ORACLE_NAMES: tuple[str, ...] = (
     "admission_jaccard",
     "vital_sign_summary",
     "charting_delay",
+    "assign_events_to_stays",
+    "mortality_by_concept",
+    "baseline_characteristics",
     "latest_per_concept",
     "build_patient_graph",
     "all_pairs_jaccard",

@@ -90,3 +90,26 @@ def quantile_splits(df: DataFrame, col: str, n_buckets: int = 256, rel_error: fl
 def bucketize(df: DataFrame, col: str, splits: list[float], out: str) -> DataFrame:
     """Attach ``out``: the index of the split interval holding ``col`` (nulls kept)."""
     return Bucketizer(splits=splits, inputCol=col, outputCol=out, handleInvalid="keep").transform(df)
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, margin: float = 0.001) -> DataFrame:
+    """The exact median of ``value`` per group, as ``median``; nulls are skipped.
+
+    Approximate quantiles just below and above the middle (their rank error is a tenth of
+    ``margin``) bracket the median. Only the distinct values between them are put in order, so no
+    task holds more than a small share of a group. Groups without a value have no row.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    bracket = rows.groupBy(*keys).agg(
+        F.count("_v").alias("_n"), F.percentile_approx("_v", [0.5 - margin, 0.5 + margin], 10000).alias("_b")
+    )
+    # All values below the bracket share one null cell, which sorts first.
+    cells = (
+        rows.join(bracket, keys).where(F.col("_v") <= F.col("_b")[1])
+        .groupBy(*keys, "_n", F.when(F.col("_v") >= F.col("_b")[0], F.col("_v")).alias("_cell"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    upto = Window.partitionBy(*keys).orderBy(F.col("_cell").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = cells.withColumn("_rank", F.sum("_rows").over(upto))
+    lower, upper = [F.min(F.when(F.col("_rank") * 2 >= F.col("_n") + extra, F.col("_cell"))) for extra in (0, 1)]
+    return ranked.groupBy(*keys).agg(((lower + upper) / 2).alias("median"))

@@ -1,5 +1,6 @@
-"""Cohort reports: mortality by admission class and comorbidity, first-day coma scores,
-feature coverage and admission-to-admission diagnosis similarity."""
+"""Cohort reports: mortality by admission class, comorbidity and single concept, baseline
+characteristics, first-day coma scores, feature coverage and admission-to-admission diagnosis
+similarity."""
 
 from __future__ import annotations
 
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from icuflow.dictionaries import COMORBIDITIES, FEATURES
-from icuflow.functions.scalar import epoch_seconds
+from icuflow.functions.scalar import cap_age, epoch_seconds
 from icuflow.operators.admission import admission_classes
+from icuflow.operators.ranking import exact_median
 
 
 def _rates(grouped: DataFrame, total: str, deaths: str) -> DataFrame:
@@ -169,3 +171,60 @@ def charting_delay(chart_signals: DataFrame, output_signals: DataFrame) -> DataF
         F.count_if(delay > 60).alias("late_1h"),
         F.count_if(delay > 24 * 60).alias("late_1d"),
     )
+
+
+def mortality_by_concept(cohort: DataFrame, patients: DataFrame, diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """Mortality of cohort patients with and without each diagnosis code and each drug.
+
+    Spellings that differ in case or in outer blanks are one concept. No concept is left out for
+    being rare; the risk ratio is null where the patients without the concept had no death.
+    """
+    died = patients.select("subject_id", (F.col("expire_flag") == 1).alias("died"))
+    population = cohort.select("subject_id").distinct().join(died, "subject_id", "left")
+    everyone = population.agg(F.count(F.lit(1)).alias("patients"), F.count_if("died").alias("deaths")).first()
+    records = [
+        df.select("subject_id", F.lit(kind).alias("kind"), F.lower(F.trim(code)).alias("code"))
+        for df, kind, code in ((diagnoses, "diagnosis", "icd9_code"), (prescriptions, "medication", "drug"))
+    ]
+    held = records[0].unionByName(records[1]).where(F.col("code") != "").distinct().join(population, "subject_id")
+    counted = held.groupBy("kind", "code").agg(F.count(F.lit(1)).alias("patients"), F.count_if("died").alias("deaths"))
+    others = F.lit(everyone["patients"]) - F.col("patients")
+    return _rates(counted, "patients", "deaths").withColumn(
+        "other_death_rate", F.try_divide((F.lit(everyone["deaths"]) - F.col("deaths")).cast("double"), others.cast("double"))
+    ).withColumn("risk_ratio", F.try_divide("death_rate", "other_death_rate"))
+
+
+ADMISSION_CLASSES = {
+    "scheduled_surgical": "ScheduledSurgical", "unscheduled_surgical": "UnscheduledSurgical", "medical": "Medical",
+}
+
+
+def baseline_characteristics(cohort: DataFrame, patients: DataFrame, flags: DataFrame, classes: DataFrame,
+                             events: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
+    """Survivors and deceased of the cohort compared: count, mean, spread and median of each
+    characteristic over the stays that have it.
+
+    ``flags`` are the patients' comorbidities, ``classes`` the admission classes and ``events`` the
+    first-48-hour events. A feature's value is the mean of the patient's usable (non-null,
+    non-zero) numbers. Every outcome and characteristic has a row, without values too.
+    """
+    usable = events.where(F.col("number") != 0)
+    measured = usable.groupBy("subject_id").agg(
+        *[F.avg(F.when(F.col("feature") == f, F.col("number"))).alias(f) for f in features]
+    )
+    people = patients.select("subject_id", F.col("expire_flag").alias("died"), (F.col("gender") == "F").alias("female"))
+    stays = (
+        cohort.select("subject_id", "hadm_id", cap_age("age").alias("age"), F.col("icu_length_of_stay").alias("los_days"))
+        .join(people, "subject_id").join(flags, "subject_id", "left")
+        .join(classes, "hadm_id", "left").join(measured, "subject_id", "left")
+        .withColumns({name: F.col("admissiontype") == value for name, value in ADMISSION_CLASSES.items()})
+    )
+    names = ["age", "los_days", "female", *COMORBIDITIES, *ADMISSION_CLASSES, *features]
+    values = F.explode(F.array(*[F.struct(F.lit(n).alias("characteristic"), F.col(n).cast("double").alias("value")) for n in names]))
+    long = stays.select("died", values.alias("c")).select("died", "c.*")
+    key = ["died", "characteristic"]
+    summary = long.groupBy(*key).agg(F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
+    every = cohort.sparkSession.createDataFrame([(d, n) for d in (0, 1) for n in names], "died int, characteristic string")
+    return every.join(summary, key, "left").join(exact_median(long, key, "value"), key, "left").select(
+        *key, F.coalesce("n", F.lit(0)).alias("n"), "mean", "sd", "median"
+    )

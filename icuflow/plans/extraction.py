@@ -33,9 +33,13 @@ from icuflow.operators import comorbidity as com
 from icuflow.operators import gcs as gcs_ops
 from icuflow.operators import signals as sig
 from icuflow.sources.sinks import materialize, read_csv_export, write_csv
-from icuflow.sources.tables import CLINICAL_TABLES, Tables, table_path
+from icuflow.sources.tables import Tables, table_path
 
 MANIFEST = "_extraction_manifest"
+# The raw tables that the extraction reads.
+SOURCE_TABLES: tuple[str, ...] = (
+    "patients", "icustays", "admissions", "services", "diagnoses_icd", "chartevents", "labevents", "outputevents",
+)
 
 # Output tables in writing order: table name -> the job it holds.
 TABLE_ORDER: tuple[str, ...] = (
@@ -88,8 +92,8 @@ _ENTRY = "table_name string, row_count long, run string, source string"
 
 
 def _source_state(spark: SparkSession, source_dir: str) -> str:
-    """A digest of the names, sizes and times of the raw tables' files."""
-    paths = [table_path(source_dir, name) for name in CLINICAL_TABLES]
+    """A digest of the names, sizes and times of the raw files that the extraction reads."""
+    paths = [table_path(source_dir, name) for name in SOURCE_TABLES]
     files = spark.read.format("binaryFile").load(paths)
     state = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"))
     return "{n}-{h}".format(**state.first().asDict())

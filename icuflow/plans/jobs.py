@@ -22,8 +22,9 @@ from icuflow.operators import graph as gr
 from icuflow.operators import reports as rep
 from icuflow.operators import signals as sig
 from icuflow.operators import timeseries as ts
-from icuflow.session import output_path
+from icuflow.session import output_path, scratch_path
 from icuflow.sources import sinks
+from icuflow.sources.csv import ingest_exports
 from icuflow.sources.sinks import export_csv, materialize, write_parquet
 from icuflow.sources.tables import Tables
 
@@ -484,9 +485,49 @@ def extract_clinical_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract_all(spark, source_dir, output_path(spark, "extraction"))
 
 
+def matrix_from_exports(spark: SparkSession, export_paths: list[str], multi_line: bool = False) -> DataFrame:
+    """The study's data preparation from raw CSV exports: all extraction tables and the matrix.
+
+    The exports are parsed once, with malformed lines dropped, and everything is computed from the
+    same remaining records. Returns the stored matrix.
+    """
+    tables = ingest_exports(spark, export_paths, scratch_path(spark, "exports"), multi_line)
+    extract_clinical_tables(spark, tables)
+    return patient_timeseries(spark, tables)
+
+
 # ---------------------------------------------------------------- further reports
 
 
+def assign_events_to_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every signal event with its ICU stay, as recorded or else found by time."""
+    t = Tables(spark, source_dir)
+    return sig.assign_events_to_stays(signals_of(t), t.get("icustays"))
+
+
+def item_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each charted, lab and output item holds, to choose a signal's item ids by."""
+    t = Tables(spark, source_dir)
+    chart, lab, output = [sig.item_rows(t.get(name), name) for name in ("chartevents", "labevents", "outputevents")]
+    rows = materialize(chart.unionByName(lab).unionByName(output), "item-rows")
+    return sig.item_profile(rows, t.get("d_labitems"))
+
+
+def mortality_by_concept(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Diagnoses and drugs with the mortality of cohort patients who have them and who don't."""
+    t = Tables(spark, source_dir)
+    return rep.mortality_by_concept(cohort_of(t), t.get("patients"), t.get("diagnoses_icd"), t.get("prescriptions"))
+
+
+def baseline_characteristics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age, stay, comorbidities and early measurements of the cohort's survivors and deceased."""
+    t = Tables(spark, source_dir)
+    flags = com.comorbidity_flags(t.get("patients"), t.get("diagnoses_icd"))
+    classes = adm.admission_classes(t.get("admissions"), t.get("services"))
+    events = materialize(windowed_events_of(t), "windowed-events")
+    return rep.baseline_characteristics(cohort_of(t), t.get("patients"), flags, classes, events)
+
+
 def vital_sign_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """First-48-hour summary statistics per cohort patient and feature."""
     return rep.vital_sign_summary(windowed_events_of(Tables(spark, source_dir)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from icuflow.models import gru
 from icuflow.models import logistic as lr
 from icuflow.operators import datasets as ds
 from icuflow.operators import metrics as mt
-from icuflow.plans.jobs import cohort_of, imputed_matrix_of, store_matrix
+from icuflow.plans.jobs import cohort_of, imputed_matrix_of, snapshot_of, store_matrix
 from icuflow.session import output_path
 from icuflow.sources.sinks import materialize, write_csv
 from icuflow.sources.tables import Tables
@@ -44,6 +46,43 @@ def logistic_mortality(spark: SparkSession, source_dir: str) -> DataFrame:
     return logistic_study(spark, source_dir, output_path(spark, "logistic_mortality"))
 
 
+FOLD_SCORES = "fold int, patients bigint, deaths bigint, auc double, accuracy double, log_loss double"
+
+
+def cross_validate(snapshot: DataFrame, folds: int = 5, C: float = 1.0) -> DataFrame:
+    """Quality of the regression on each fold of patients, by a model fitted on the other folds.
+
+    A patient's fold is the remainder of the id. Measures are null for a fold whose model would
+    see one label only, and the area is also null if the fold itself lacks a label. A null feature
+    anywhere fails the job by name. The folds' models are fitted side by side.
+    """
+    fold = F.pmod(F.col("subject_id"), F.lit(folds)).cast("int")
+    held = {
+        row["fold"]: (row["patients"], row["deaths"])
+        for row in snapshot.groupBy(fold.alias("fold"))
+        .agg(F.count_distinct("subject_id").alias("patients"), F.count_if(F.col("label") == 1).alias("deaths")).collect()
+    }
+
+    def score(number: int) -> tuple:
+        own = snapshot.where(fold == number)
+        try:
+            model = lr.fit_logistic(snapshot.where(fold != number), C=C)
+        except lr.SingleClassError:
+            return (number, *held[number], None, None, None)
+        preds = lr.predict_logistic(model, own)
+        right = F.avg((F.col("label") == F.col("prediction")).cast("double"))
+        return (number, *held[number], mt.roc_auc(preds).first()["auc"], preds.agg(right).first()[0],
+                lr.log_losses(model, own).agg(F.avg("loss")).first()[0])
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        return snapshot.sparkSession.createDataFrame(list(pool.map(score, sorted(held))), FOLD_SCORES)
+
+
+def cross_validate_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the regression baseline's quality varies over five folds of the cohort patients."""
+    return cross_validate(materialize(snapshot_of(Tables(spark, source_dir)), "snapshot"))
+
+
 # ---------------------------------------------------------------- sequence model
 
 
