@@ -49,14 +49,16 @@ TABLE_ORDER: tuple[str, ...] = (
 )
 
 
+def chart_items() -> list[int]:
+    """The chart items that the signals and the coma score are made of."""
+    signals = {i for table, ids in SIGNAL_ITEMS.values() if table == "chartevents" for i in ids}
+    return sorted(signals | set(GCS_MOTOR_ITEMS + GCS_VERBAL_ITEMS + GCS_EYES_ITEMS))
+
+
 def _filtered_events(t: Tables, wanted: set[str]) -> dict[str, DataFrame]:
     """One stored, item-filtered pass per event table that the ``wanted`` outputs need (chart rows
     keep the coma-score items)."""
-    chart_ids = sorted(
-        {i for f, (tb, ids) in SIGNAL_ITEMS.items() if tb == "chartevents" for i in ids}
-        | set(GCS_MOTOR_ITEMS + GCS_VERBAL_ITEMS + GCS_EYES_ITEMS)
-    )
-    chart = t.get("chartevents").where(F.col("itemid").isin(chart_ids))
+    chart = t.get("chartevents").where(F.col("itemid").isin(chart_items()))
     lab_ids = sorted({i for f, (tb, ids) in SIGNAL_ITEMS.items() if tb == "labevents" for i in ids})
     out_ids = sorted({i for f, (tb, ids) in SIGNAL_ITEMS.items() if tb == "outputevents" for i in ids})
     events = {

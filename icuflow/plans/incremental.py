@@ -13,6 +13,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from icuflow.operators import signals as sig
 
@@ -31,21 +32,30 @@ def committed_batches(spark: SparkSession, store: str) -> set[str]:
     return {r["batch_id"] for r in rows}
 
 
-def append_batch(spark: SparkSession, chart_batch: DataFrame, batch_id: str, store: str) -> bool:
-    """Append one batch of chart events' signal rows; returns False if it was already committed."""
+def mark_committed(spark: SparkSession, batch_id: str, store: str) -> None:
+    """Record that a batch is complete."""
+    marker = spark.createDataFrame([(batch_id,)], "batch_id string")
+    marker.coalesce(1).write.mode("overwrite").json(os.path.join(store, "_commits", f"batch={batch_id}"))
+
+
+def append_rows(spark: SparkSession, rows: DataFrame, batch_id: str, store: str) -> bool:
+    """Append a batch's rows as they are; returns False if the batch was already committed."""
     if batch_id in committed_batches(spark, store):
         return False
-    rows = sig.signals_from_table(chart_batch, "chartevents")
     rows.write.mode("overwrite").parquet(os.path.join(store, "data", f"batch={batch_id}"))
-    marker = spark.createDataFrame([(batch_id,)], "batch_id string")
-    marker.coalesce(1).write.mode("overwrite").json(os.path.join(store, "_commits", f"batch={batch_id}"))
+    mark_committed(spark, batch_id, store)
     return True
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
+def append_batch(spark: SparkSession, chart_batch: DataFrame, batch_id: str, store: str) -> bool:
+    """Append one batch of chart events' signal rows; returns False if it was already committed."""
+    return append_rows(spark, sig.signals_from_table(chart_batch, "chartevents"), batch_id, store)
+
+
+def read_store(spark: SparkSession, store: str, schema: str | T.StructType = STORE_SCHEMA) -> DataFrame:
     """The committed content of the store."""
     ids = sorted(committed_batches(spark, store))
     if not ids:
-        return spark.createDataFrame([], STORE_SCHEMA)
+        return spark.createDataFrame([], schema)
     paths = [os.path.join(store, "data", f"batch={i}") for i in ids]
-    return spark.read.schema(STORE_SCHEMA).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths)

@@ -77,16 +77,22 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
 
 
 class Tables:
-    """Lazy access to the raw tables of one folder: ``Tables(spark, root).chartevents``."""
+    """Lazy access to the raw tables of one folder: ``Tables(spark, root).chartevents``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables in ``given`` are used in place of the folder's.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.given = given or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self.get(name)
 
     def get(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        if name in self.given:
+            return self.given[name].select(*columns) if columns else self.given[name]
         return read_table(self.spark, self.root, name, columns)
