@@ -9,6 +9,7 @@ exact probabilities. The weights are learned from pages whose markup names their
 from __future__ import annotations
 
 import math
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from icuflow.llm.rows import fields, map_rows
 
-SKIPPED = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas", "select", "option"}
+SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "canvas", "select", "option"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
     "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -59,6 +60,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element(-1, "body", "")]
         self.open: list[tuple[str, int]] = [("body", 0)]
+        self.open_tags = Counter(["body"])
         self.blocks: list[tuple[int, str, float]] = []
         self.run: list[str] = []
         self.linked = self.links = self.skipping = 0
@@ -72,19 +74,21 @@ class PageTree(HTMLParser):
     def close_down_to(self, depth: int) -> None:
         self.end_block()
         for tag, _ in self.open[depth:]:
+            self.open_tags[tag] -= 1
             self.links -= tag == "a"
             self.skipping -= tag in SKIPPED
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body"):
-            return
+        if tag in ("html", "head", "body"):
+            return  # the end of a head may be left out; only skipped elements in it have text
         if tag in VOID:
             if tag in ("br", "hr", "img"):
                 self.run.append(" ")
             return
         if tag in INLINE:
             self.links += tag == "a"
+            self.open_tags[tag] += 1
             self.open.append((tag, self.open[-1][1]))
             return
         closes = CLOSES.get(tag, {"p"})
@@ -98,13 +102,17 @@ class PageTree(HTMLParser):
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         self.elements.append(Element(self.open[-1][1], tag, names))
         self.skipping += tag in SKIPPED
+        self.open_tags[tag] += 1
         self.open.append((tag, len(self.elements) - 1))
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open_tags[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == tag:
                 if tag in INLINE and all(t in INLINE for t, _ in self.open[depth:]):
                     self.links -= tag == "a"
+                    self.open_tags[tag] -= 1
                     del self.open[depth]
                 elif tag not in INLINE:
                     self.close_down_to(depth)
@@ -112,6 +120,12 @@ class PageTree(HTMLParser):
             if tag in INLINE and self.open[depth][0] not in INLINE:
                 return
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Browsers take ``<![`` as a comment up to the next ``>``, whatever follows it."""
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.run.append(data)

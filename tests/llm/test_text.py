@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from icuflow.llm import queries
 from icuflow.llm.chat import format_conversations, format_turn, parse_turns, read_back
 from icuflow.llm.decontamination import find_contamination
-from icuflow.llm.html_text import extract_text, train_page_model
+from icuflow.llm.html_text import AGREEMENT, PRIOR, extract_text, main_text, train_page_model
 from icuflow.llm.language import identify_languages, train_language_model
 from icuflow.llm.licenses import scan_licenses
 from icuflow.llm.token_counts import PieceCounter, automaton, count_tokens
@@ -73,6 +74,14 @@ PAGES = [
 ]
 
 
+def test_odd_markup_is_read_like_in_a_browser():
+    article = "<nav><a href='/'>Home</a></nav><article><h1>A title</h1><p>The first paragraph of the article.</p></article>"
+    model = np.array(list(PRIOR.values())), AGREEMENT
+    starts = ["", "<html><head><title>Tab</title><body>", "<title>Tab</title>", "<![if IE]>", "<![other[x]]>", "<![>", "<!-- a --><!x>", "</i>" * 9]
+    assert {main_text(start + article, *model) for start in starts} == {"A title The first paragraph of the article."}
+    assert main_text("<![", *model) in ("", "<![")
+
+
 def test_main_text_of_pages(spark):
     pages = queries.read(spark, data_dir("sf0.01"), "pages")
     model = train_page_model(pages)
