@@ -72,30 +72,33 @@ class LicenseScanner:
         for phrase, label in self.phrases:
             at = line.find(phrase)
             while at >= 0:
-                first = line.count(b" ", 0, at)
-                found.append((label, first, first + phrase.count(b" ") - 2, 0, 1.0))
+                found.append((at + 1, at + len(phrase) - 1, label, 0, 1.0))
                 at = line.find(phrase, at + 1)
-        return sorted(found, key=lambda hit: hit[1])
+        return in_words(line, found)
 
     def fuzzy(self, line: bytes) -> list[tuple]:
-        places: dict[int, list[tuple[int, int]]] = {}
+        windows: set[tuple[int, int]] = set()
         for piece, users in self.seeds.items():
             at = line.find(piece)
             while at >= 0:
-                for notice, offset in users:
-                    _, _, length, edits, _ = self.notices[notice]
-                    start = max(0, at - offset - edits - 1)
-                    places.setdefault(notice, []).append((start, at - offset + length + edits + 1))
+                windows.update((notice, at - offset) for notice, offset in users)
                 at = line.find(piece, at + 1)
-        found = []
-        for notice, windows in places.items():
-            label, name, length, _, pattern = self.notices[notice]
-            for start, end in merged(windows):
-                for match in pattern.finditer(line, start, end):
-                    if name in match.group():
-                        first, edits = line.count(b" ", 0, match.start()) - 1, sum(match.fuzzy_counts)
-                        found.append((label, first, first + match.group().count(b" "), edits, 1 - edits / length))
-        return sorted(found, key=lambda hit: hit[1:3])
+        found: list[tuple] = []
+        last = None
+        # Each window has room for one notice, so the time grows with the places, not their square.
+        for notice, start in sorted(windows):
+            label, name, length, edits, pattern = self.notices[notice]
+            match = pattern.search(line, max(0, start - edits - 1), start + length + edits + 1)
+            if match is None or name not in match.group():
+                continue
+            wrong = sum(match.fuzzy_counts)
+            hit = (match.start(), match.end(), label, wrong, 1 - wrong / length)
+            if last == notice and hit[0] < found[-1][1]:  # the same place, seen from another piece
+                found[-1] = min(found[-1], hit, key=lambda h: h[3])
+            else:
+                found.append(hit)
+            last = notice
+        return in_words(line, found)
 
     def __call__(self, key, data: bytes):
         words = plain_words(data)
@@ -103,14 +106,12 @@ class LicenseScanner:
         yield key, len(words), self.exact(line), self.fuzzy(line)
 
 
-def merged(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Overlapping windows joined, in order."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(windows):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
+def in_words(line: bytes, found: list[tuple]) -> list[tuple]:
+    """Hits (start, end, label, edits, similarity) in order, as (label, first word, last word, edits, similarity)."""
+    out, word, at = [], -1, 0
+    for start, end, label, edits, similarity in sorted(found):
+        word, at = word + line.count(b" ", at, start), start
+        out.append((label, word, word + line.count(b" ", start, end), edits, similarity))
     return out
 
 

@@ -16,7 +16,7 @@ from icuflow.llm.chat import format_conversations, format_turn, parse_turns, rea
 from icuflow.llm.decontamination import find_contamination
 from icuflow.llm.html_text import AGREEMENT, PRIOR, extract_text, main_text, train_page_model
 from icuflow.llm.language import identify_languages, train_language_model
-from icuflow.llm.licenses import scan_licenses
+from icuflow.llm.licenses import NOTICES, PHRASES, LicenseScanner, scan_licenses
 from icuflow.llm.token_counts import PieceCounter, automaton, count_tokens
 from tests.support import data_dir
 
@@ -40,6 +40,15 @@ def test_license_places_and_edits(spark):
     assert rows[5]["n_words"] == 0 and rows[6]["n_words"] == 50_005
 
 
+def test_every_one_of_many_adjacent_notices_is_found():
+    scanner = LicenseScanner(PHRASES, NOTICES, 0.08)
+    ((_, _, _, hits),) = scanner(1, b"Released under thi MIT license. Released under the MIT license. Released undr the MIT license.")
+    assert [hit[:4] for hit in hits] == [("mit", 0, 4, 1), ("mit", 5, 9, 0), ("mit", 10, 14, 1)]
+    ((_, words, exact, hits),) = scanner(2, b"released under thi mit license, under the mit license " * 20_000)
+    assert words == 180_000 and [hit[1] for hit in hits] == [9 * i for i in range(20_000)]
+    assert [hit[1] for hit in exact] == [9 * i + 5 for i in range(20_000)]
+
+
 def test_languages_of_held_out_documents(spark):
     truth = queries.read(spark, data_dir("sf0.01"), "documents").select("doc_id", "lang")
     found = queries.document_languages(spark, data_dir("sf0.01")).where("held_out").join(truth, "doc_id")
