@@ -54,6 +54,8 @@ def exact_duplicates(
 
     copies = hashed.where("_shared").groupBy("_digest", "_id").agg(F.count("*").alias("_rows"))
     groups = copies.groupBy("_digest").agg(F.min("_id").alias("keep_id"), F.sum("_rows").alias("group_size"))
+    # Stored, so that both sides of the join are plain shuffles and Spark can split a text with very many copies.
+    groups = materialize(groups, "copy-groups")
     grouped = copies.join(groups, "_digest").select("_id", "keep_id", "group_size", "_digest")
     single = hashed.where("NOT _shared").select("_id", F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "_digest")
     return grouped.union(single).select(

@@ -142,3 +142,21 @@ def test_lines_dropped_in_several_passes(spark, monkeypatch):
         expected[n] = ("\n".join(stay), len(lines), len(lines) - len(stay))
     got = drop_common_lines(docs, shards_per_pass=1).collect()
     assert {r["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in got} == expected
+
+
+def test_a_text_with_very_many_copies_is_joined_in_parts(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    docs = spark.range(0, 200_000, 1, 16).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'copied' ELSE concat('t', id % 50000) END AS text")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = exact_duplicates(docs)
+        assert max(r["group_size"] for r in found.collect()) == 66_667
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
