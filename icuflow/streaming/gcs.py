@@ -1,180 +1,85 @@
 """Coma scores maintained as chart events stream in, late and out-of-order rows included.
 
-A late row can change its own (stay, charttime) group and the score of the group after it, so
-results are kept per (stay, six-hour bucket) key with ``applyInPandasWithState``. Every group is
-also sent to the next bucket's key as a neighbour: a predecessor that matters (under six hours
-old) is then always in the same key, exactly as in the batch job. When a key receives rows, it
-merges them into its stored groups and re-emits the scores of all its own groups. Each key holds
-one stay's six hours of assessments, so state stays small however long a stay lasts.
-
-Emitted rows carry the micro-batch id. The sink writes one folder per batch with overwrite, so a
-replayed batch replaces its own output; the current scores are the latest emission per
-(stay, charttime).
+Two tables grow with the stream, one folder per micro-batch. ``groups`` holds what each delivery
+measured per (stay, charttime); merging by maximum gives the same components whatever the order of
+arrival. ``scores`` holds the scores that a delivery could change: those of its own instants and of
+the six hours after them, computed by the batch rules over the merged groups. The current score of
+an instant is the latest one written.
+
+A replayed micro-batch overwrites its own folders, so a restart neither loses nor repeats rows. No
+row is ever too late, and no state is held between micro-batches. Groups are read back only from
+around the times that a delivery covers, which skips most of the stored files on a live feed.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from icuflow.dictionaries import GCS_DEFAULTS, GCS_EYES_ITEMS, GCS_INTUBATED_TEXTS, GCS_MOTOR_ITEMS, GCS_VERBAL_ITEMS
 from icuflow.functions.scalar import epoch_seconds
-from icuflow.operators.gcs import PREVIOUS_TOLERANCE_SECONDS, drop_error_rows
-from icuflow.session import ship_code
+from icuflow.operators.gcs import GCS_COLUMNS, PREVIOUS_TOLERANCE_SECONDS, gcs_groups, score_groups, with_previous_group
+from icuflow.streaming.signals import event_stream
 
+GROUP_SCHEMA = "icustay_id bigint, charttime timestamp_ntz, motor double, verbal double, eyes double, endotrachflag int"
 SCORE_SCHEMA = (
     "icustay_id bigint, charttime timestamp_ntz, gcs double, gcsmotor double, gcsverbal double, "
     "gcseyes double, endotrachflag int"
 )
-STATE_SCHEMA = "groups string"
-_NS = 1_000_000_000
-
-
-def component_rows(chart: DataFrame, tolerance_seconds: int = PREVIOUS_TOLERANCE_SECONDS) -> DataFrame:
-    """Coma-score item rows as (key, charttime, component values, own-or-neighbour flag)."""
-    items = list(GCS_MOTOR_ITEMS + GCS_VERBAL_ITEMS + GCS_EYES_ITEMS)
-    rows = drop_error_rows(chart).where(F.col("itemid").isin(items))
-    itemid, valuenum, value = F.col("itemid"), F.col("valuenum"), F.col("value")
-    ett = F.lit(False)
-    for item, text in GCS_INTUBATED_TEXTS:
-        ett = ett | ((itemid == F.lit(item)) & (value == F.lit(text)))
-    ett = F.coalesce(ett, F.lit(False))
-    bucket = F.floor(epoch_seconds("charttime") / F.lit(tolerance_seconds)).cast("long")
-    extra = ["event_time"] if "event_time" in chart.columns else []
-    return rows.select(
-        "icustay_id",
-        "charttime",
-        *extra,
-        F.when(itemid.isin(list(GCS_MOTOR_ITEMS)), valuenum).alias("motor"),
-        F.when(ett, F.lit(0.0)).when(itemid.isin(list(GCS_VERBAL_ITEMS)), valuenum).alias("verbal"),
-        F.when(itemid.isin(list(GCS_EYES_ITEMS)), valuenum).alias("eyes"),
-        F.when(ett, F.lit(1)).otherwise(F.lit(0)).alias("flag"),
-        bucket.alias("bucket"),
-    ).withColumn("neighbour", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
-        "key_bucket", F.col("bucket") + F.col("neighbour").cast("long")
-    ).drop("bucket")
-
-
-def _merge(a, b):
-    if a is None or (isinstance(a, float) and np.isnan(a)):
-        return b
-    if b is None or (isinstance(b, float) and np.isnan(b)):
-        return a
-    return max(a, b)
-
-
-def _score(cur, prev):
-    m, v, e = cur
-    pm, pv, pe = prev if prev is not None else (None, None, None)
-    dm, dv, de = GCS_DEFAULTS
-
-    def first(*xs):
-        for x in xs:
-            if x is not None:
-                return x
-        return None
-
-    if v == 0:
-        gcs = 15.0
-    elif v is None and pv == 0:
-        gcs = 15.0
-    elif pv == 0:
-        gcs = first(m, dm) + first(v, dv) + first(e, de)
-    else:
-        gcs = first(m, pm, dm) + first(v, pv, dv) + first(e, pe, de)
-    return gcs, first(m, pm), first(v, pv), first(e, pe)
-
-
-def _clean(x):
-    return None if x is None or (isinstance(x, float) and np.isnan(x)) else float(x)
-
-
-def update_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-                  tolerance_seconds: int = PREVIOUS_TOLERANCE_SECONDS,
-                  expire_after_ms: int | None = None) -> Iterator[pd.DataFrame]:
-    """Merge a key's new component rows into its groups and emit its own groups' scores.
-
-    With ``expire_after_ms`` a key's state is dropped once the event-time watermark passes the
-    end of its bucket by that much; without it, state is kept for rows arriving at any delay.
-    """
-    stay = key[0]
-    if state.hasTimedOut:
-        state.remove()
-        return
-    groups: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        times = pdf["charttime"].astype("datetime64[ns]").astype("int64")
-        for t, n, m, v, e, f in zip(times, pdf["neighbour"], pdf["motor"], pdf["verbal"], pdf["eyes"], pdf["flag"]):
-            k = f"{int(t)}:{int(bool(n))}"
-            g = groups.get(k, [None, None, None, 0])
-            groups[k] = [_merge(g[0], _clean(m)), _merge(g[1], _clean(v)), _merge(g[2], _clean(e)), max(g[3], int(f))]
-    state.update((json.dumps(groups),))
-    if expire_after_ms is not None:
-        bucket_end_ms = (int(key[1]) + 1) * tolerance_seconds * 1000
-        state.setTimeoutTimestamp(max(bucket_end_ms + expire_after_ms, state.getCurrentWatermarkMs() + 1))
-    ordered = sorted(((int(k.split(":")[0]), k.endswith(":1"), g) for k, g in groups.items()), key=lambda x: (x[0], not x[1]))
-    out, prev = [], None
-    for t, neighbour, g in ordered:
-        if not neighbour:
-            usable = prev if (prev is not None and stay is not None and t - prev[0] < tolerance_seconds * _NS) else None
-            gcs, m, v, e = _score(g[:3], usable[1] if usable else None)
-            out.append((stay, pd.Timestamp(t), gcs, m, v, e, g[3]))
-        prev = (t, g[:3])
-    cols = ["icustay_id", "charttime", "gcs", "gcsmotor", "gcsverbal", "gcseyes", "endotrachflag"]
-    frame = pd.DataFrame(out, columns=cols)
-    frame["icustay_id"] = frame["icustay_id"].astype("Int64")
-    frame["charttime"] = pd.to_datetime(frame["charttime"])
-    frame["endotrachflag"] = frame["endotrachflag"].astype("int32")
-    yield frame
-
-
-def score_stream(chart_stream: DataFrame, max_lateness_hours: int | None = None) -> DataFrame:
-    """The streaming coma-score updates of a chartevents stream (update output mode).
-
-    By default no row is too late and state never expires. ``max_lateness_hours`` bounds how
-    late a row may arrive (rows beyond the event-time watermark are dropped) and lets each
-    six-hour key's state expire after that bound, which keeps state size flat on endless feeds.
+
+
+def _bucket() -> Column:
+    return F.floor(epoch_seconds("charttime") / F.lit(PREVIOUS_TOLERANCE_SECONDS)).cast("long")
+
+
+def merged_groups(groups: DataFrame) -> DataFrame:
+    """One row per (stay, charttime) from the groups of any number of deliveries."""
+    return groups.groupBy("icustay_id", "charttime").agg(
+        *[F.max(c).alias(c) for c in ("motor", "verbal", "eyes", "endotrachflag")]
+    )
+
+
+def changed_scores(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Scores over all ``stored`` groups that the ``arrived`` ones, already among them, can have changed.
+
+    A group changes the score of its own instant and of the stay's next one within six hours. Both
+    lie in its six-hour bucket or the one after, and their predecessors at most one bucket earlier.
     """
-    ship_code()
-    if max_lateness_hours is None:
-        rows = component_rows(chart_stream)
-        return rows.groupBy("icustay_id", "key_bucket").applyInPandasWithState(
-            update_scores, SCORE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-        )
-    expire_ms = int(max_lateness_hours) * 3600 * 1000
-    # Watermarks need a zone-aware timestamp; the zone-less charttime is read as UTC.
-    timed = chart_stream.withColumn("event_time", F.to_utc_timestamp(F.col("charttime").cast("timestamp"), "UTC"))
-    watermarked = timed.withWatermark("event_time", f"{int(max_lateness_hours)} hours")
-    rows = component_rows(watermarked)
-
-    def bounded(key, batches, state):
-        yield from update_scores(key, batches, state, expire_after_ms=expire_ms)
-
-    return rows.groupBy("icustay_id", "key_bucket").applyInPandasWithState(
-        bounded, SCORE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    first, last = arrived.agg(F.min("charttime"), F.max("charttime")).first()
+    near = F.col("charttime").isNull()
+    if first is not None:
+        reach = F.make_dt_interval(secs=F.lit(2 * PREVIOUS_TOLERANCE_SECONDS))
+        near = near | F.col("charttime").between(F.lit(first) - reach, F.lit(last) + reach)
+    steps = F.explode(F.array(*[F.lit(step) for step in (-1, 0, 1)]))
+    touched = (
+        arrived.select(F.col("icustay_id").alias("_stay"), _bucket().alias("_bucket"), steps.alias("_step"))
+        .groupBy("_stay", (F.col("_bucket") + F.col("_step")).alias("_touched"))
+        .agg(F.max(F.col("_step") >= 0).alias("_changed"))
     )
+    groups = merged_groups(stored.where(near))
+    same = groups["icustay_id"].eqNullSafe(touched["_stay"]) & _bucket().eqNullSafe(touched["_touched"])
+    scored = with_previous_group(groups.join(touched, same).select(*groups.columns, "_changed"))
+    return score_groups(scored.where("_changed"))
 
 
-def run_score_stream(spark: SparkSession, chart_folder: str, out_dir: str, checkpoint_dir: str,
-                     files_per_batch: int | None = 1, max_lateness_hours: int | None = None) -> DataFrame:
-    """Process every arrived chart file and return the current scores."""
-    from icuflow.streaming.signals import event_stream
+def run_score_stream(
+    spark: SparkSession, chart_folder: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
+) -> DataFrame:
+    """Process every chart file that has arrived since the last run and return the current scores."""
+    groups_dir, scores_dir = os.path.join(out_dir, "groups"), os.path.join(out_dir, "scores")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+    def update(chart: DataFrame, batch_id: int) -> None:
+        session, folder = chart.sparkSession, os.path.join(groups_dir, f"batch={batch_id}")
+        gcs_groups(chart).write.mode("overwrite").parquet(folder)
+        arrived = session.read.schema(GROUP_SCHEMA).parquet(folder)
+        stored = session.read.schema(GROUP_SCHEMA).parquet(groups_dir)
+        changed_scores(stored, arrived).write.mode("overwrite").parquet(os.path.join(scores_dir, f"batch={batch_id}"))
 
     query = (
-        score_stream(event_stream(spark, chart_folder, "chartevents", files_per_batch), max_lateness_hours)
-        .writeStream.foreachBatch(write_batch)
+        event_stream(spark, chart_folder, "chartevents", files_per_batch)
+        .writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
@@ -183,11 +88,7 @@ def run_score_stream(spark: SparkSession, chart_folder: str, out_dir: str, check
 
 
 def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest emitted score per (stay, charttime) across all written batches."""
-    emitted = spark.read.schema(SCORE_SCHEMA + ", batch long").parquet(out_dir)
-    latest = Window.partitionBy("icustay_id", "charttime").orderBy(F.desc("batch"))
-    return (
-        emitted.withColumn("_rn", F.row_number().over(latest))
-        .where(F.col("_rn") == 1)
-        .select("icustay_id", "charttime", "gcs", "gcsmotor", "gcsverbal", "gcseyes", "endotrachflag")
-    )
+    """The latest score of every (stay, charttime)."""
+    written = spark.read.schema(SCORE_SCHEMA + ", batch long").parquet(os.path.join(out_dir, "scores"))
+    latest = F.max_by(F.struct(*GCS_COLUMNS), "batch").alias("score")
+    return written.groupBy("icustay_id", "charttime").agg(latest).select("score.*")
