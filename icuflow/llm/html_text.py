@@ -32,15 +32,18 @@ SCOPES = {"body", "table", "ul", "ol", "dl", "article", "section", "div", "block
 AROUND = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
 ARTICLE = {"article", "main"}
 _BOILERPLATE = regex.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|footer|header|masthead|side-?bar|related|share|social|"
-    r"cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|discussion|respond|repl(?:y|ies)|disqus|widget|login|search)(?![a-z])"
+    r"(?<![a-z])(?:ads?|adsbygoogle|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|(?:top|sub|site)nav|menu|breadcrumbs?|pag(?:er|ination)|"
+    r"footer|copyright|header|masthead|(?:top|tool|side-?)bar|related|share|social|cookies?|consent|gdpr|notice|alert|disclaimer|popup|modal|"
+    r"newsletter|subscribe|comment(?:s|list|form)?|discussion|respond|repl(?:y|ies)|disqus|widget|login|search)(?![a-z])"
 )
 _CONTENT = regex.compile(r"(?<![a-z])(?:article\w*|content|main|post|entry|story|text|body)(?![a-z])")
+_UNFINISHED = regex.compile(r"</?[A-Za-z]|<[!?]")
 
 # Features of an element and the weight each is expected to have before any page is seen.
 PRIOR = {
     "bias": -0.5, "article": 4.0, "around": -5.0, "boilerplate name": -5.0, "content name": 2.0, "page header": -4.0,
     "within article": 3.0, "within around": -8.0, "heading": 0.5, "paragraph": 0.5, "text length": 0.5, "link share": -2.0,
+    "no text": 0.0,
 }
 # Expected log potential of a parent and a child that agree.
 AGREEMENT = 1.5
@@ -135,6 +138,8 @@ class PageTree(HTMLParser):
 def parse_page(html: str) -> PageTree:
     tree = PageTree()
     tree.feed(html)
+    if _UNFINISHED.match(tree.rawdata):
+        tree.rawdata = ""  # as in a browser, a tag or comment that the page ends in isn't text
     tree.close()
     tree.end_block()
     return tree
@@ -162,29 +167,36 @@ def describe(tree: PageTree, show_tags: bool = True) -> np.ndarray:
         rows.append([
             1.0, article, around, boilerplate, named_content, float(show_tags and e.tag == "header" and not within_article),
             within_article, within_around, float(len(e.tag) == 2 and e.tag[0] == "h" and e.tag[1].isdigit()), float(e.tag == "p"),
-            math.log1p(lengths[at]) / 5, links[at] / lengths[at] if lengths[at] else 0.0,
+            math.log1p(lengths[at]) / 5, links[at] / lengths[at] if lengths[at] else 0.0, float(not lengths[at]),
         ])
     return np.array(rows)
 
 
-def marginals(parents: list[int], scores: list[float], agreement: float) -> tuple[list[float], float]:
+def named_surroundings(described: np.ndarray) -> list[bool]:
+    """Which elements say themselves that they surround content: an advert tells nothing of its parent."""
+    return described[:, [2, 3, 5]].any(axis=1).tolist()
+
+
+def marginals(parents: list[int], scores: list[float], agreement: float, apart: list[bool]) -> tuple[list[float], float]:
     """Sum-product on the tree: each element's probability of being content, and the expected
     number of parents and children that agree.
 
-    ``scores`` are log-odds of content. Elements come after their parents. Messages are kept as
-    log-odds, one number per edge.
+    ``scores`` are log-odds of content, and elements that are ``apart`` have no potential with their
+    parent. Elements come after their parents. Messages are kept as log-odds, one number per edge.
     """
-    def message(odds: float) -> float:
-        return _log_add(odds + agreement, 0.0) - _log_add(odds, agreement)
+    def message(odds: float, at: int) -> float:
+        return 0.0 if apart[at] else _log_add(odds + agreement, 0.0) - _log_add(odds, agreement)
 
     up, below = [0.0] * len(scores), list(scores)
     for at in range(len(scores) - 1, 0, -1):
-        up[at] = message(below[at])
+        up[at] = message(below[at], at)
         below[parents[at]] += up[at]
     odds, agree = list(below), 0.0
     for at in range(1, len(scores)):
         rest = odds[parents[at]] - up[at]
-        odds[at] = below[at] + message(rest)
+        odds[at] = below[at] + message(rest, at)
+        if apart[at]:
+            continue
         both, neither = rest + below[at] + agreement, agreement
         agree += 1 / (1 + math.exp(min(700.0, _log_add(rest, below[at]) - _log_add(both, neither))))
     return [1 / (1 + math.exp(-max(-700.0, min(700.0, o)))) for o in odds], agree
@@ -227,15 +239,18 @@ def train_page_model(
         inside = article_elements(tree)
         if inside is not None:
             labels, parents = np.array(inside, float), [e.parent for e in tree.elements]
-            same = sum(inside[at] == inside[p] for at, p in enumerate(parents) if at)
-            examples += [(describe(tree, shown), parents, labels, same) for shown in (True, False)]
+            for shown in (True, False):
+                described = describe(tree, shown)
+                apart = named_surroundings(described)
+                same = sum(inside[at] == inside[p] for at, p in enumerate(parents) if at and not apart[at])
+                examples.append((described, parents, labels, apart, same))
     prior = np.array(list(PRIOR.values()))
     weights, agreement = prior.copy(), AGREEMENT
     elements = sum(len(e[2]) for e in examples) or 1
     for _ in range(rounds if examples else 0):
         slope, edge_slope = prior_strength * (prior - weights), prior_strength * (AGREEMENT - agreement)
-        for described, parents, labels, same in examples:
-            chances, agree = marginals(parents, (described @ weights).tolist(), agreement)
+        for described, parents, labels, apart, same in examples:
+            chances, agree = marginals(parents, (described @ weights).tolist(), agreement, apart)
             slope += described.T @ (labels - np.array(chances))
             edge_slope += same - agree
         weights = weights + 2.0 * slope / elements
@@ -246,7 +261,9 @@ def train_page_model(
 def main_text(html: str, weights: np.ndarray, agreement: float) -> str:
     """Text of the blocks in elements that are more likely content than not, joined by blanks."""
     tree = parse_page(html)
-    chances, _ = marginals([e.parent for e in tree.elements], (describe(tree) @ weights).tolist(), agreement)
+    described = describe(tree)
+    parents = [e.parent for e in tree.elements]
+    chances, _ = marginals(parents, (described @ weights).tolist(), agreement, named_surroundings(described))
     return " ".join(text for element, text, _ in tree.blocks if chances[element] > 0.5)
 
 

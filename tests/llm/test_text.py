@@ -91,6 +91,23 @@ def test_odd_markup_is_read_like_in_a_browser():
     assert main_text("<![", *model) in ("", "<![")
 
 
+def test_markup_that_a_page_ends_in_is_not_text():
+    model, article = (np.array(list(PRIOR.values())), AGREEMENT), "<article><p>The first paragraph of the article"
+    for rest in ("<a href='x", "<a href='a > b", "</p", "<!-- cut off", "<a " * 50_000):
+        assert main_text(f"{article} {rest}", *model) == "The first paragraph of the article"
+    assert main_text(f"{article} is < 3", *model) == "The first paragraph of the article is < 3"
+
+
+def test_surroundings_are_told_by_their_names_alone():
+    model = np.array(list(PRIOR.values())), AGREEMENT
+    names = ("topnav", "site-header", "toolbar", "pagination", "adsbygoogle", "commentlist", "gdpr-box", "copyright")
+    around = {n: f'<div class="{n}"><p>These words about {n} are not a part of the text that people came for.</p></div>' for n in names}
+    text = "A paragraph of the story, which is what people came for, with quite a few words."
+    for name, block in around.items():
+        page = f'<body>{block}<div class="story"><p>{text}</p>{block}<p>{text}</p></div>{block}</body>'
+        assert main_text(page, *model) == f"{text} {text}", name
+
+
 def test_main_text_of_pages(spark):
     pages = queries.read(spark, data_dir("sf0.01"), "pages")
     model = train_page_model(pages)
