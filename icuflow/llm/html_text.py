@@ -36,6 +36,14 @@ _BOILERPLATE = regex.compile(
     r"footer|copyright|header|masthead|(?:top|tool|side-?)bar|related|share|social|cookies?|consent|gdpr|notice|alert|disclaimer|popup|modal|"
     r"newsletter|subscribe|comment(?:s|list|form)?|discussion|respond|repl(?:y|ies)|disqus|widget|login|search)(?![a-z])"
 )
+_TEXT_HEADER = regex.compile(r"(?<![a-z])(?:article|entry|post|story)[-_]header(?![a-z])")
+# Parts of names that have such a word but don't mean it: layouts with or without a sidebar, the
+# boxes that page builders put around everything, and the header of a text, which has its title.
+_LAYOUT = regex.compile(
+    r"(?<![a-z])(?:(?:with|without|has|no)[-_][\w-]*|content-sidebar-wrap|sidebar[\w-]{0,20}layout|(?:elementor|so|panel)-widget|so-panel widget"
+    rf")|--[\w-]{{0,20}}sidebar|{_TEXT_HEADER.pattern}"
+)
+_HEADER = regex.compile(r"(?<![a-z]|site-)header(?![a-z])")
 _CONTENT = regex.compile(r"(?<![a-z])(?:article\w*|content|main|post|entry|story|text|body)(?![a-z])")
 _UNFINISHED = regex.compile(r"</?[A-Za-z]|<[!?]")
 
@@ -145,6 +153,14 @@ def parse_page(html: str) -> PageTree:
     return tree
 
 
+def named_around(element: Element, in_article: bool) -> bool:
+    """Whether the names of an element say that it surrounds content; an article's own header doesn't."""
+    if element.tag in ARTICLE or not _BOILERPLATE.search(element.names):
+        return False
+    names = _LAYOUT.sub(" ", element.names)
+    return _BOILERPLATE.search(_HEADER.sub(" ", names) if in_article else names) is not None
+
+
 def describe(tree: PageTree, show_tags: bool = True) -> np.ndarray:
     """A row of features for each element, in the order of PRIOR.
 
@@ -159,13 +175,15 @@ def describe(tree: PageTree, show_tags: bool = True) -> np.ndarray:
         above = rows[e.parent] if at else [0.0] * len(PRIOR)
         article = float(show_tags and e.tag in ARTICLE)
         around = float(show_tags and e.tag in AROUND)
-        boilerplate = float(e.tag not in ARTICLE and _BOILERPLATE.search(e.names) is not None)
+        in_article = max(above[1], above[6])
+        boilerplate = float(named_around(e, in_article > 0))
         named_content = float(not boilerplate and _CONTENT.search(e.names) is not None)
         # What surrounds an article ends at it, and what it holds ends at the next surrounding element.
-        within_article = max(above[1], above[6]) * (1 - max(around, boilerplate))
+        within_article = in_article * (1 - max(around, boilerplate))
         within_around = max(above[2], above[3], above[5], above[7]) * (1 - article)
         rows.append([
-            1.0, article, around, boilerplate, named_content, float(show_tags and e.tag == "header" and not within_article),
+            1.0, article, around, boilerplate, named_content,
+            float(show_tags and e.tag == "header" and not within_article and not _TEXT_HEADER.search(e.names)),
             within_article, within_around, float(len(e.tag) == 2 and e.tag[0] == "h" and e.tag[1].isdigit()), float(e.tag == "p"),
             math.log1p(lengths[at]) / 5, links[at] / lengths[at] if lengths[at] else 0.0, float(not lengths[at]),
         ])
@@ -211,10 +229,9 @@ def article_elements(tree: PageTree) -> list[bool] | None:
     inside: list[bool] = []
     named = False
     for at, e in enumerate(tree.elements):
-        start = e.tag in ARTICLE
+        start, within = e.tag in ARTICLE, bool(at) and inside[e.parent]
         named |= start
-        surrounding = e.tag in AROUND or e.tag not in ARTICLE and _BOILERPLATE.search(e.names) is not None
-        inside.append((start or bool(at) and inside[e.parent]) and not surrounding)
+        inside.append((start or within) and e.tag not in AROUND and not named_around(e, within))
     return inside if named else None
 
 

@@ -108,6 +108,20 @@ def test_surroundings_are_told_by_their_names_alone():
         assert main_text(page, *model) == f"{text} {text}", name
 
 
+def test_names_of_layouts_and_page_builders_do_not_hide_the_text():
+    model = np.array(list(PRIOR.values())), AGREEMENT
+    text = "A paragraph of the story, which is what people came for, with quite a few words."
+    aside = "<div class='sidebar'><p>Other stories you may like to read today</p></div>"
+    for name in ("layout with-sidebar", "has-sidebar", "no-sidebar", "page--sidebar-left", "content-sidebar-wrap", "sidebar-right-layout"):
+        page = f'<body><div class="{name}"><div class="story"><p>{text}</p></div>{aside}</div></body>'
+        assert main_text(page, *model) == text, name
+    built = f'<div class="elementor-widget elementor-widget-text-editor"><div class="elementor-widget-container"><p>{text}</p></div></div>'
+    menu = '<div class="elementor-widget elementor-widget-nav-menu"><p>All the pages of this site in one long list</p></div>'
+    title = '<div class="entry-header"><h1>A title</h1></div>'
+    assert main_text(f"<article>{title}{menu}{built}</article>", *model) == f"A title {text}"
+    assert main_text(f"<body>{menu}<div class='post'><header class='post-header'><h2>A title</h2></header>{built}</div></body>", *model) == f"A title {text}"
+
+
 def test_main_text_of_pages(spark):
     pages = queries.read(spark, data_dir("sf0.01"), "pages")
     model = train_page_model(pages)
