@@ -40,9 +40,14 @@ _TEXT_HEADER = regex.compile(r"(?<![a-z])(?:article|entry|post|story)[-_]header(
 # Parts of names that have such a word but don't mean it: layouts with or without a sidebar, the
 # boxes that page builders put around everything, and the header of a text, which has its title.
 _LAYOUT = regex.compile(
-    r"(?<![a-z])(?:(?:with|without|has|no)[-_][\w-]*|content-sidebar-wrap|sidebar[\w-]{0,20}layout|(?:elementor|so|panel)-widget|so-panel widget"
+    r"(?<![a-z])(?:(?:with|without|has|no)[-_][\w-]*|comments?-(?:open|closed)|content-sidebar-wrap|sidebar[\w-]{0,20}layout|(?:elementor|so|panel)-widget|so-panel widget"
     rf")|--[\w-]{{0,20}}sidebar|{_TEXT_HEADER.pattern}"
 )
+# Surroundings that hold articles of their own: comments, and previews of other pages.
+_OTHERS = r"(?:comment(?:s|list)?|repl(?:y|ies)|disqus|related|sponsor\w*|advert\w*)(?![a-z])"
+_HOLDS_OTHERS = regex.compile(rf"(?<![a-z]){_OTHERS}|(?<!\S)sidebar(?!\S)")
+# An article's names also list its topics, so that only the start of a name tells what it is.
+_OTHER_ARTICLE = regex.compile(rf"(?<!\S)(?:div-)?{_OTHERS}")
 _HEADER = regex.compile(r"(?<![a-z]|site-)header(?![a-z])")
 _CONTENT = regex.compile(r"(?<![a-z])(?:article\w*|content|main|post|entry|story|text|body)(?![a-z])")
 _UNFINISHED = regex.compile(r"</?[A-Za-z]|<[!?]")
@@ -155,12 +160,30 @@ def parse_page(html: str) -> PageTree:
 
 def named_around(element: Element, in_article: bool) -> bool:
     """Whether the names of an element say that it surrounds content; an article's own header doesn't."""
-    if element.tag in ARTICLE or not _BOILERPLATE.search(element.names):
+    if element.tag == "main" or not _BOILERPLATE.search(element.names):
         return False
     names = _LAYOUT.sub(" ", element.names)
+    if element.tag == "article":
+        return _OTHER_ARTICLE.search(names) is not None
     return _BOILERPLATE.search(_HEADER.sub(" ", names) if in_article else names) is not None
 
 
+def among_others(tree: PageTree) -> list[bool]:
+    """Which elements are or lie in comments, previews of other pages or asides: articles there aren't the page's own.
+
+    A form doesn't count, as some sites put the whole page into one.
+    """
+    found: list[bool] = []
+    for at, e in enumerate(tree.elements):
+        if e.tag == "main" or not at:
+            found.append(False)
+        elif found[e.parent] or e.tag in AROUND and e.tag != "form":
+            found.append(True)
+        else:
+            found.append(named_around(e, False) and (e.tag == "article" or _HOLDS_OTHERS.search(_LAYOUT.sub(" ", e.names)) is not None))
+    return found
+
+
 def describe(tree: PageTree, show_tags: bool = True) -> np.ndarray:
     """A row of features for each element, in the order of PRIOR.
 
@@ -171,9 +194,10 @@ def describe(tree: PageTree, show_tags: bool = True) -> np.ndarray:
         lengths[element] += len(text)
         links[element] += len(text) * share
     rows: list[list[float]] = []
+    others = among_others(tree)
     for at, e in enumerate(tree.elements):
         above = rows[e.parent] if at else [0.0] * len(PRIOR)
-        article = float(show_tags and e.tag in ARTICLE)
+        article = float(show_tags and e.tag in ARTICLE and not others[at])
         around = float(show_tags and e.tag in AROUND)
         in_article = max(above[1], above[6])
         boilerplate = float(named_around(e, in_article > 0))
@@ -227,9 +251,9 @@ def _log_add(a: float, b: float) -> float:
 def article_elements(tree: PageTree) -> list[bool] | None:
     """Which elements belong to the article that the markup names; None if it names none."""
     inside: list[bool] = []
-    named = False
+    named, others = False, among_others(tree)
     for at, e in enumerate(tree.elements):
-        start, within = e.tag in ARTICLE, bool(at) and inside[e.parent]
+        start, within = e.tag in ARTICLE and not others[at], bool(at) and inside[e.parent]
         named |= start
         inside.append((start or within) and e.tag not in AROUND and not named_around(e, within))
     return inside if named else None

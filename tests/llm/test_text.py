@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from icuflow.llm import queries
 from icuflow.llm.chat import format_conversations, format_turn, parse_turns, read_back
 from icuflow.llm.decontamination import find_contamination
-from icuflow.llm.html_text import AGREEMENT, PRIOR, extract_text, main_text, train_page_model
+from icuflow.llm.html_text import AGREEMENT, PRIOR, article_elements, extract_text, main_text, parse_page, train_page_model
 from icuflow.llm.language import identify_languages, train_language_model
 from icuflow.llm.licenses import NOTICES, PHRASES, LicenseScanner, scan_licenses
 from icuflow.llm.token_counts import PieceCounter, automaton, count_tokens
@@ -122,6 +122,21 @@ def test_names_of_layouts_and_page_builders_do_not_hide_the_text():
     assert main_text(f"<body>{menu}<div class='post'><header class='post-header'><h2>A title</h2></header>{built}</div></body>", *model) == f"A title {text}"
 
 
+def test_articles_in_comments_and_previews_are_not_the_page():
+    model = np.array(list(PRIOR.values())), AGREEMENT
+    text = "A paragraph of the story, which is what people came for, with quite a few words."
+    other = "<p>These words were written by somebody else, and at some length, about this or that.</p>"
+    own = f"<article id='post-1' class='post category-related tag-comments comments-open'><p>{text}</p></article>"
+    for block in (
+        f"<ol class='comment-list'><li class='comment'><article class='comment-body'>{other}</article></li></ol>", f"<article class='comment'>{other}</article>",
+        f"<div class='related-posts'><article class='card'><h3>Card</h3>{other}</article></div>", f"<aside><article>{other}</article></aside>",
+    ):
+        for page in (f"<main>{own}{block}</main>", f"<form><div class='page comments-open'>{own}{block}</div></form>", own.replace("</article>", f"{block}</article>")):
+            assert main_text(page, *model) == text, page
+            tree = parse_page(page)
+            assert [t for at, t, _ in tree.blocks if article_elements(tree)[at]] == [text]
+
+
 def test_main_text_of_pages(spark):
     pages = queries.read(spark, data_dir("sf0.01"), "pages")
     model = train_page_model(pages)
