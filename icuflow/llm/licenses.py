@@ -23,25 +23,25 @@ PHRASES = {
 
 
 class Notice(NamedTuple):
-    """A short notice: ``name`` is the part that must appear unedited, as it tells licenses apart."""
+    """A short notice. ``name`` must appear unedited: it is set where few edits there make another license."""
 
     label: str
     text: str
-    name: str
+    name: str = ""
 
 
 NOTICES = (
-    Notice("agpl-3", "gnu affero general public license", "affero"),
-    Notice("apache-2", "licensed under the apache license version 2 0", "apache"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification", "binary"),
+    Notice("agpl-3", "gnu affero general public license"),
+    Notice("apache-2", "licensed under the apache license version 2 0"),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification"),
     Notice("cc-by", "licensed under cc by 4 0", "cc by 4"),
     Notice("cc-by-nc", "licensed under cc by nc 4 0", "by nc"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "by sa"),
-    Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general"),
-    Notice("lgpl", "gnu lesser general public license", "lesser"),
+    Notice("gpl-3", "licensed under the gnu general public license version 3"),
+    Notice("lgpl", "gnu lesser general public license"),
     Notice("mit", "released under the mit license", "mit"),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", "free of charge"),
-    Notice("mpl-2", "subject to the terms of the mozilla public license", "mozilla"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    Notice("mpl-2", "subject to the terms of the mozilla public license"),
 )
 
 _HITS = "array<struct<label: string, first_word: bigint, last_word: bigint, edits: int, similarity: double>>"

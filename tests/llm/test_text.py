@@ -40,6 +40,25 @@ def test_license_places_and_edits(spark):
     assert rows[5]["n_words"] == 0 and rows[6]["n_words"] == 50_005
 
 
+def test_edits_in_the_name_of_a_license():
+    scanner = LicenseScanner(PHRASES, NOTICES, 0.08)
+
+    def labels(text: str) -> list[tuple[str, int]]:
+        ((_, _, _, hits),) = scanner(1, text.encode())
+        return [(label, edits) for label, _, _, edits, _ in hits]
+
+    assert labels("Permission is hereby granted, free of chage, to any person obtaining a copy") == [("mit", 1)]
+    assert labels("Licensed under the Apche License, Version 2.0") == [("apache-2", 1)]
+    assert labels("subject to the terms of the Mozila Public License") == [("mpl-2", 1)]
+    assert labels("GNU Afero General Public License, GNU Leser General Public License") == [("agpl-3", 1), ("lgpl", 1)]
+    assert labels("licensed under the GNU Genral Public License version 3") == [("gpl-3", 1)]
+    assert labels("redistribution and use in source and binry forms with or without modification") == [("bsd", 1)]
+    # Few edits away, but other licenses.
+    assert labels("Released under the MPL license. Licensed under CC BY-ND 4.0. Licensed under the Elastic License, Version 2.0") == []
+    for notice in NOTICES:
+        assert labels(notice.text) == [(notice.label, 0)]
+
+
 def test_every_one_of_many_adjacent_notices_is_found():
     scanner = LicenseScanner(PHRASES, NOTICES, 0.08)
     ((_, _, _, hits),) = scanner(1, b"Released under thi MIT license. Released under the MIT license. Released undr the MIT license.")
