@@ -1,8 +1,9 @@
 """From raw documents to a training mixture, in five stored stages.
 
-Each stage works on what the one before it kept. Decisions are made by ``doc_id``, null being an
-id like any other; where several rows have one id, the stages that deduplicate or mix take one. Every stage but the last returns the columns of
-``documents``; the last returns the documents in the order and as often as they are to be read.
+Each stage works on what the one before it kept. Decisions are made for each row, also where an
+id is null or repeats; only rows with the same ``doc_id`` and text count as one. Every stage but the
+last returns the columns of ``documents``; the last returns the documents in the order and as often
+as they are to be read.
 """
 
 from __future__ import annotations
@@ -14,42 +15,44 @@ from icuflow.llm.decontamination import find_contamination
 from icuflow.llm.exact_dedup import exact_duplicates
 from icuflow.llm.language import UNKNOWN, identify_languages, train_language_model
 from icuflow.llm.mixing import mix_sources
-from icuflow.llm.rows import keep_ids, one_row_per_id
+from icuflow.llm.rows import keep_ids, with_row_key
 from icuflow.llm.simhash import near_duplicates
 from icuflow.sources.sinks import materialize
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told; null texts and texts without letters go."""
-    found = identify_languages(docs, train_language_model(docs))
-    return keep_ids(docs, found.where(F.col("lang_pred") != UNKNOWN))
+    model, docs = train_language_model(docs), with_row_key(docs)
+    found = identify_languages(docs, model, "row_key")
+    return keep_ids(docs, found.where(F.col("lang_pred") != UNKNOWN), "row_key").drop("row_key")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with the same text; of rows that repeat an id, one is taken."""
-    docs = one_row_per_id(docs)
-    return keep_ids(docs, exact_duplicates(docs).where("kept"))
+    """One document of each group with the same text."""
+    docs = with_row_key(docs)
+    return keep_ids(docs, exact_duplicates(docs, "row_key").where("kept"), "row_key").drop("row_key")
 
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one whose id names the group."""
-    docs = one_row_per_id(docs)
-    groups = near_duplicates(docs, shingle=3, bits=2)
-    return keep_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    docs = with_row_key(docs)
+    groups = near_duplicates(docs, "row_key", shingle=3, bits=2)
+    return keep_ids(docs, groups.where(F.col("row_key").eqNullSafe(F.col("component_id"))), "row_key").drop("row_key")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that cover no benchmark item to four fifths."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(F.col("doc_id").alias("_found"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    docs = with_row_key(docs)
+    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row_key").select(F.col("row_key").alias("_found"))
+    return docs.join(found, docs["row_key"].eqNullSafe(found["_found"]), "left_anti").drop("row_key")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mixture: a row with its text for each time that a document is read."""
-    docs = one_row_per_id(docs)
-    order = mix_sources(docs).select(F.col("doc_id").alias("_read"), "weight", "epoch", "block_key", "order_key")
-    texts = docs.select("doc_id", "text", "source")
-    return texts.join(order, texts["doc_id"].eqNullSafe(order["_read"])).drop("_read")
+    docs = with_row_key(docs)
+    order = mix_sources(docs, "row_key").select(F.col("row_key").alias("_read"), "weight", "epoch", "block_key", "order_key")
+    texts = docs.select("doc_id", "text", "source", "row_key")
+    return texts.join(order, texts["row_key"].eqNullSafe(order["_read"])).drop("_read", "row_key")
 
 
 STAGES = [

@@ -60,3 +60,21 @@ def test_pipeline_stages_on_odd_rows(spark):
         assert {r["doc_id"] for r in docs.collect()} == expected
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir("sf0.01"))
     assert {r["doc_id"] for r in mixed.collect()} == {1, None, 7} and "text" in mixed.columns
+
+
+def test_pipeline_keeps_different_texts_of_one_id(spark):
+    folder = data_dir("sf0.01")
+    leaked = spark.read.parquet(f"{folder}/benchmark.parquet").orderBy("item_id").first()["text"]
+    texts = {
+        (None, "the cat sat on the mat and looked at the dog"), (None, "a ship left the harbour early in the morning"),
+        (7, "nobody knew why the old clock had stopped"), (7, "bread and cheese are all that we need today"),
+    }
+    copies = [(None, "bread and cheese are  all that we need today"), (7, "nobody knew why the old clock had stopped")]
+    rows = [(i, t, "en", "s", 5) for i, t in [*sorted(texts, key=str), *copies, (None, leaked), (7, "12 34")]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, folder)
+        docs = spark.createDataFrame(out.collect(), out.schema)
+        left = {(r["doc_id"], r["text"]) for r in docs.collect()}
+        assert texts <= left, name
+    assert left == texts
