@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from icuflow.llm.rows import fields, map_rows
@@ -142,8 +142,8 @@ def train_language_model(
     """Learn the languages of ``lang_col`` from the rows where it and the text are not null.
 
     Document frequencies cover all those rows. The regression itself is fitted on the driver, on
-    about ``per_language`` texts of each language, chosen by a hash of the id. Every fifth of them
-    sets the temperature only. Without labelled rows the model answers UNKNOWN to everything.
+    at most ``per_language`` texts of each language, chosen by a hash of id and text; copies count
+    as one. Every fifth of them sets the temperature only. Without labelled rows the model answers UNKNOWN to everything.
     """
     ship_code()
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
@@ -156,7 +156,7 @@ def train_language_model(
     frequencies, texts = document_frequencies(labelled, "_text")
     idf = np.log((1 + texts) / (1 + frequencies)) + 1
 
-    place = F.shiftrightunsigned(F.xxhash64("_id"), 33)
+    place = F.shiftrightunsigned(F.xxhash64("_id", "_text"), 33)
     share = F.lit(0)
     for language, size in sizes.items():
         share = F.when(F.col("_lang") == language, int(min(1.0, per_language / size) * 2 ** 31)).otherwise(share)
@@ -166,7 +166,10 @@ def train_language_model(
         yield key, lang, buckets.astype(np.uint16).tobytes(), counts.astype(np.uint32).tobytes()
 
     schema = fields(labelled.withColumn("_place", place).select("_place"), "_place", ("lang", "string"), ("buckets", "binary"), ("counts", "binary"))
-    sample = map_rows(labelled.where(place < share).select(place.alias("_place"), "_text", "_lang"), described, schema)
+    chosen = labelled.where(place < share).groupBy(place.alias("_place"), "_lang").agg(F.min("_text").alias("_text"))
+    rank = F.row_number().over(Window.partitionBy("_lang").orderBy("_place"))
+    chosen = chosen.withColumn("_rank", rank).where(F.col("_rank") <= per_language)
+    sample = map_rows(chosen.select("_place", "_text", "_lang"), described, schema)
     rows = sorted(sample.collect(), key=lambda r: (r["_place"], r["lang"], r["buckets"]))
     examples = []
     for r in rows:

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from icuflow.llm import queries
+from icuflow.llm import language, queries
 from icuflow.llm.chat import format_conversations, format_turn, parse_turns, read_back
 from icuflow.llm.decontamination import find_contamination
 from icuflow.llm.html_text import AGREEMENT, PRIOR, article_elements, extract_text, main_text, parse_page, train_page_model
@@ -75,6 +75,15 @@ def test_languages_of_held_out_documents(spark):
     assert right > 0.97
 
 
+def test_language_sample_is_bounded_without_ids(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(language, "train_ftrl", lambda examples, classes: sizes.append(len(examples)) or np.zeros((language.BUCKETS + 1, classes)))
+    for key in ("CAST(NULL AS LONG)", "id % 3"):
+        docs = spark.range(3000).selectExpr(f"{key} AS doc_id", "concat('text ', id) AS text", "if(id % 2 = 0, 'en', 'de') AS lang")
+        train_language_model(docs.union(docs.where("text = 'text 8'").crossJoin(spark.range(500)).drop("id")), per_language=50)
+    assert all(50 <= size <= 80 for size in sizes), sizes  # four fifths of at most 100
+
+
 def test_language_of_odd_texts(spark):
     docs = spark.createDataFrame(
         [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "12 34!", None), (5, "", "de")],
