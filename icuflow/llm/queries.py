@@ -11,13 +11,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from icuflow.llm.credentials import scan_secrets
 from icuflow.llm.decontamination import find_contamination
 from icuflow.llm.exact_dedup import exact_duplicates
 from icuflow.llm.html_text import extract_text, train_page_model
 from icuflow.llm.language import identify_languages, train_language_model
 from icuflow.llm.licenses import scan_licenses
 from icuflow.llm.line_dedup import drop_common_lines
+from icuflow.llm.manifest import folded, merkle_manifest
 from icuflow.llm.mixing import mix_sources
+from icuflow.llm.periodic_runs import periodic_runs
 from icuflow.llm.simhash import near_duplicates
 from icuflow.llm.token_counts import count_tokens
 
@@ -91,6 +94,47 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumnRenamed("digest", "text_sha256")
 
 
+def joined_spans(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places of credentials in each document: counts and digest of those told by form, and all of them."""
+    forms = ["assign", "access", "hex"]
+    counts = [F.size(of_kinds(form)).cast("long").alias(f"n_{form}") for form in forms]
+    found = scan_secrets(read(spark, sf_dir, "documents"))
+    return found.select("doc_id", *counts, F.sha2(joined_spans(of_kinds(*forms)), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
+
+
+def manifest_check(documents: DataFrame) -> DataFrame:
+    """Manifest of documents, and whether the copy of each text in ``received_text`` is true to it."""
+    proved = merkle_manifest(documents, ["doc_id", "source", "lang", "n_chars", "text"], received={"text": "received_text"})
+    beside = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    out = proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+        folded(F.col("received_leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Stretches in which each document repeats itself: how many, the longest, and digests of all and of what is left."""
+    found = periodic_runs(documents)
+    # The first of the longest runs; among those, the one with the shortest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("_run"), lines.alias("_lines"), "collapsed").select(
+        "doc_id", "n_runs", "_run.start", "_run.length", "_run.period",
+        F.floor(1000 * F.col("_run.length") / F.col("_run.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.col("n_runs") > 0, F.concat("_lines", F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def reference_sql(name: str) -> str:
     """DuckDB SQL that states the result of the job of that name, over views named like the tables."""
     return (Path(__file__).parent / f"{name}.sql").read_text()
