@@ -19,6 +19,7 @@ from icuflow.llm.rows import fields, id_and_bytes, map_rows, plain_words
 # Benchmark words sent to the tasks at once; a larger benchmark takes several passes.
 WORDS_PER_PASS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2 ** 64)
 
 
 def lower_words(data: bytes) -> list[bytes]:
@@ -35,72 +36,119 @@ def window_hashes(ids: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def tiles(item: list[int], text: list[int], seeds: list[tuple[int, int]], width: int) -> list[tuple[int, int, int]]:
-    """Non-overlapping common passages (item start, text start, length), longest first.
+class Windows:
+    """Karp-Rabin hashes of all windows of some numbers, for any width, and which windows are unmarked."""
 
-    ``seeds`` are places (in item, in text) where ``width`` words agree. Shorter passages than
-    that are not looked for.
+    def __init__(self, ids: np.ndarray):
+        size = len(ids)
+        power, self.back = np.full(size + 1, _BASE, np.uint64), np.full(size + 1, _INVERSE, np.uint64)
+        power[0] = self.back[0] = 1
+        power, self.back = np.multiply.accumulate(power), np.multiply.accumulate(self.back)
+        self.sums = np.zeros(size + 1, np.uint64)
+        np.add.accumulate(ids * power[:size], out=self.sums[1:])
+        self.used = np.zeros(size, bool)
+
+    def free(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the windows without a marked number, and their hashes."""
+        marked = np.concatenate([[0], np.cumsum(self.used)])
+        at = np.flatnonzero(marked[width:] == marked[:-width])
+        return at, (self.sums[at + width] - self.sums[at]) * self.back[at]
+
+
+def shared(item: Windows, text: Windows, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places and hashes of the unmarked item windows, and of the unmarked text windows that equal one of them."""
+    places, hashes = item.free(width)
+    at, values = text.free(width)
+    known = np.sort(hashes)
+    hit = known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(at), bool)
+    return places, hashes, at[hit], values[hit]
+
+
+def tiles(item: np.ndarray, text: np.ndarray, width: int) -> list[tuple[int, int, int]]:
+    """Non-overlapping common passages (item start, text start, length) of ``width`` or more, longest first.
+
+    The length of the longest unmarked passage is found by bisection, as each part of a passage is
+    one too. All passages of that length are marked in order of their places, and the search
+    goes on with what is left. Memory grows with the texts, not with the pairs of equal windows.
     """
-    item_used, text_used, found = bytearray(len(item)), bytearray(len(text)), []
-    while True:
-        longest, matches, starts = width, [], set(seeds)
-        for p, t in seeds:
-            if (p - 1, t - 1) in starts and not item_used[p - 1] and not text_used[t - 1]:
-                continue  # part of the passage that starts before it
-            n = 0
-            while p + n < len(item) and t + n < len(text) and item[p + n] == text[t + n] and not item_used[p + n] and not text_used[t + n]:
-                n += 1
-            if n > longest:
-                longest, matches = n, []
-            if n == longest:
-                matches.append((p, t))
-        if not matches:
-            return found
-        for p, t in matches:
-            if not any(item_used[p:p + longest]) and not any(text_used[t:t + longest]):
-                item_used[p:p + longest] = text_used[t:t + longest] = b"\1" * longest
-                found.append((p, t, longest))
-        seeds = [(p, t) for p, t in seeds if not item_used[p] and not text_used[t]]
+    a, b, found = Windows(item), Windows(text), []
+    longest = min(len(item), len(text))
+    while longest >= width:
+        low, high = width - 1, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            if len(shared(a, b, middle)[2]):
+                low = middle
+            else:
+                high = middle - 1
+        longest = low
+        if longest < width:
+            break
+        places, hashes, at, values = shared(a, b, longest)
+        order = np.argsort(values, kind="stable")
+        at, values = at[order], values[order]
+        following: dict[int, int] = {}  # text places of each hash that were tried before are marked or differ
+        for p, value in zip(places.tolist(), hashes.tolist()):
+            if a.used[p:p + longest].any():
+                continue
+            t = following.get(value, int(np.searchsorted(values, np.uint64(value))))
+            while t < len(at) and int(values[t]) == value:
+                start = int(at[t])
+                t += 1
+                if not b.used[start:start + longest].any() and np.array_equal(item[p:p + longest], text[start:start + longest]):
+                    a.used[p:p + longest] = b.used[start:start + longest] = True
+                    found.append((p, start, longest))
+                    break
+            following[value] = t
+        longest -= 1
+    return found
 
 
 class ItemSet:
-    """Benchmark items with the hashes of all their word windows."""
+    """Benchmark items with the hashes of their word windows; an item shorter than ``width`` is one window."""
 
     def __init__(self, items: list[tuple[object, list[bytes]]], width: int, coverage: float):
-        self.width, self.coverage, self.keys = width, coverage, [key for key, _ in items]
+        self.coverage, self.keys = coverage, [key for key, _ in items]
         self.numbers: dict[bytes, int] = {}
-        self.items = [[self.numbers.setdefault(w, len(self.numbers) + 1) for w in words] for _, words in items]
-        hashes = [window_hashes(np.array(ids, np.uint64), width) for ids in self.items]
-        values = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-        owner = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
-        place = np.concatenate([np.arange(len(h)) for h in hashes]) if hashes else np.zeros(0, np.int64)
-        order = np.argsort(values, kind="stable")
-        self.hashes, self.owner, self.place = values[order], owner[order], place[order]
+        self.items = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.uint64) for _, words in items]
+        self.tables = []
+        for size in sorted({min(width, len(ids)) for ids in self.items} - {0}):
+            mine = [n for n, ids in enumerate(self.items) if min(width, len(ids)) == size]
+            hashes = [window_hashes(self.items[n], size) for n in mine]
+            values, owner = np.concatenate(hashes), np.repeat(mine, [len(h) for h in hashes])
+            place = np.concatenate([np.arange(len(h)) for h in hashes])
+            order = np.argsort(values, kind="stable")
+            self.tables.append((size, values[order], owner[order], place[order]))
 
     def __call__(self, key, data: bytes) -> Iterator[tuple]:
-        text = [self.numbers.get(w, 0) for w in lower_words(data)]
-        ids = np.array(text, np.uint64)
-        known = np.convolve(ids > 0, np.ones(self.width, np.int64), "valid") == self.width if len(ids) >= self.width else []
-        at = np.flatnonzero(known)
-        if not len(at) or not len(self.hashes):
-            return
-        values = window_hashes(ids, self.width)[at]
-        first = np.searchsorted(self.hashes, values)
-        count = np.searchsorted(self.hashes, values, "right") - first
-        entry = np.repeat(first - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-        owner, place, at = self.owner[entry], self.place[entry], np.repeat(at, count)
-        for number in np.unique(owner):
-            item, mine = self.items[number], owner == number
-            within = np.zeros(len(item) + 1, np.int64)
-            starts = np.unique(place[mine])
-            np.add.at(within, starts, 1)
-            np.add.at(within, starts + self.width, -1)
-            if (np.cumsum(within)[:-1] > 0).sum() < self.coverage * len(item):
-                continue  # tiles can't cover more than the seeds do
-            found = tiles(item, text, list(zip(place[mine].tolist(), at[mine].tolist())), self.width)
-            covered = sum(n for _, _, n in found) / len(item)
-            if covered >= self.coverage:
-                yield key, self.keys[number], covered, [(t, t + n) for _, t, n in sorted(found, key=lambda x: x[1])]
+        text = np.array([self.numbers.get(w, 0) for w in lower_words(data)], np.uint64)
+        for width, hashes, owner, place in self.tables:
+            if len(text) < width:
+                continue
+            at = np.flatnonzero(np.convolve(text > 0, np.ones(width, np.int64), "valid") == width)
+            values = window_hashes(text, width)[at]
+            different = np.unique(values)
+            first = np.searchsorted(hashes, different)
+            count = np.searchsorted(hashes, different, "right") - first
+            entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            entry = entry[np.argsort(owner[entry], kind="stable")]
+            for part in np.split(entry, np.flatnonzero(np.diff(owner[entry])) + 1):
+                if len(part):
+                    yield from self.compare(key, text, int(owner[part[0]]), width, place[part], at[np.isin(values, hashes[part])])
+
+    def compare(self, key, text: np.ndarray, number: int, width: int, places: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
+        """Tile one item whose windows at ``places`` occur in the text, between the first and last of ``at``."""
+        item = self.items[number]
+        within = np.zeros(len(item) + 1, np.int64)
+        within[places] += 1
+        within[places + width] -= 1
+        if (np.cumsum(within)[:-1] > 0).sum() < self.coverage * len(item):
+            return  # tiles can't cover more than the windows do
+        start = int(at[0])
+        found = tiles(item, text[start:at[-1] + width], width)
+        covered = sum(n for _, _, n in found) / len(item)
+        if covered >= self.coverage:
+            yield key, self.keys[number], covered, sorted((start + t, start + t + n) for _, t, n in found)
 
 
 def blocks(items: DataFrame, words_per_pass: int) -> Iterator[list[tuple[object, list[bytes]]]]:
@@ -126,8 +174,9 @@ def find_contamination(
 
     Columns: the document's id, the item's id, ``coverage`` (share of the item's words found in
     passages of ``width`` or more words) and ``spans`` (word positions in the document, end
-    exclusive). Letter case and punctuation don't count. Null texts, and items of fewer than
-    ``width`` words, match nothing; repeated rows are each reported. If both id columns have
+    exclusive). Letter case and punctuation don't count. An item of fewer than ``width`` words is
+    found where all of it stands together. Texts and items without words match nothing; repeated
+    rows are each reported. If both id columns have
     the same name, the item's is called ``item_id``.
     """
     item_name = item_col if item_col != id_col else "item_id"
