@@ -23,7 +23,7 @@ PHRASES = {
 
 
 class Notice(NamedTuple):
-    """A short notice. ``name`` must appear unedited: it is set where few edits there make another license."""
+    """A short notice. The words of ``name`` must appear unedited: it is set where few edits there make another license."""
 
     label: str
     text: str
@@ -44,6 +44,8 @@ NOTICES = (
     Notice("mpl-2", "subject to the terms of the mozilla public license"),
 )
 
+_NUMBER = regex.compile(rb"(?<= )\d+(?= )")
+_LATER_VERSION = regex.compile(rb" (?:version |ver |v )?(\d+)(?= )")
 _HITS = "array<struct<label: string, first_word: bigint, last_word: bigint, edits: int, similarity: double>>"
 
 
@@ -53,6 +55,20 @@ def pieces(text: bytes, edits: int) -> list[tuple[int, bytes]]:
     return [(a, text[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def same_license(notice: Notice, match: bytes, rest: bytes) -> bool:
+    """Whether a place that resembles a notice names its license: edits may not touch the name or a version.
+
+    Where the notice has no version but its license does, none or that one may follow in ``rest``.
+    """
+    match, numbers = b" %b " % match, _NUMBER.findall(b" %b " % notice.text.encode())
+    found = _NUMBER.findall(match)
+    if notice.name and b" %b " % notice.name.encode() not in match or found != numbers[:len(found)] or numbers and not found:
+        return False
+    later = _LATER_VERSION.match(rest)
+    version = notice.label.rpartition("-")[2].encode()
+    return bool(numbers) or not version.isdigit() or later is None or later[1] == version
+
+
 class LicenseScanner:
     """Searches one text at a time; ``error_rate`` is the share of a notice's characters that may differ."""
 
@@ -65,7 +81,7 @@ class LicenseScanner:
             pattern = regex.compile(rb"(?<= )(?:%b){e<=%d}(?= )" % (regex.escape(text, literal_spaces=True), edits), regex.BESTMATCH)
             for offset, piece in pieces(text, edits):
                 self.seeds.setdefault(piece, []).append((len(self.notices), offset))
-            self.notices.append((notice.label, notice.name.encode(), len(text), edits, pattern))
+            self.notices.append((notice, len(text), edits, pattern))
 
     def exact(self, line: bytes) -> list[tuple]:
         found = []
@@ -87,12 +103,12 @@ class LicenseScanner:
         last = None
         # Each window has room for one notice, so the time grows with the places, not their square.
         for notice, start in sorted(windows):
-            label, name, length, edits, pattern = self.notices[notice]
+            wanted, length, edits, pattern = self.notices[notice]
             match = pattern.search(line, max(0, start - edits - 1), start + length + edits + 1)
-            if match is None or name not in match.group():
+            if match is None or not same_license(wanted, match.group(), line[match.end():match.end() + 20]):
                 continue
             wrong = sum(match.fuzzy_counts)
-            hit = (match.start(), match.end(), label, wrong, 1 - wrong / length)
+            hit = (match.start(), match.end(), wanted.label, wrong, 1 - wrong / length)
             if last == notice and hit[0] < found[-1][1]:  # the same place, seen from another piece
                 found[-1] = min(found[-1], hit, key=lambda h: h[3])
             else:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
@@ -16,7 +17,7 @@ from icuflow.llm.chat import format_conversations, format_turn, parse_turns, rea
 from icuflow.llm.decontamination import find_contamination
 from icuflow.llm.html_text import AGREEMENT, PRIOR, article_elements, extract_text, main_text, parse_page, train_page_model
 from icuflow.llm.language import identify_languages, train_language_model
-from icuflow.llm.licenses import NOTICES, PHRASES, LicenseScanner, scan_licenses
+from icuflow.llm.licenses import NOTICES, PHRASES, LicenseScanner, Notice, scan_licenses
 from icuflow.llm.token_counts import PieceCounter, automaton, count_tokens
 from tests.support import data_dir
 
@@ -59,6 +60,49 @@ def test_edits_in_the_name_of_a_license():
         assert labels(notice.text) == [(notice.label, 0)]
 
 
+def test_other_versions_and_names_are_other_licenses():
+    scanner = LicenseScanner(PHRASES, NOTICES, 0.08)
+
+    def labels(text: str) -> set[str]:
+        ((_, _, exact, hits),) = scanner(1, text.encode())
+        return {hit[0] for hit in exact + hits}
+
+    for text in (
+        "Licensed under the GNU General Public License version 2", "Licensed under the GNU General Public License, version 2.3",
+        "Licensed under the Apache License, Version 1.0", "Licensed under the Apache License, Version 1.1 ",
+        "subject to the terms of the Mozilla Public License Version 1.1", "subject to the terms of the Mozilla Public License, v. 1.1",
+        "Released under the MIT-0 license", "Released under the MITRE license", "GNU Affero General Public License, version 1",
+    ):
+        assert labels(text) == set(), text
+    assert labels("subject to the terms of the Mozilla Public License, v. 2.0. Licensed under the Apache Licence, version 2.0") == {"mpl-2", "apache-2"}
+    assert labels("Released under the MIT license 2024. GNU Affero General Public License version 3") == {"mit", "agpl-3"}
+
+
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            above, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, above + (x != y))
+    return row[-1]
+
+
+def test_search_equals_a_plain_scan_of_edit_distances():
+    rng = random.Random(6)
+    notice = Notice("x", "permission is granted to any person")
+    scanner = LicenseScanner({}, (notice,), 0.1)
+    for _ in range(150):
+        letters = list(notice.text)
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(len(letters))
+            letters[at:at + rng.randrange(2)] = rng.choice(["", "e", " ", "is"])
+        words = ["an", "any", *"".join(letters).split(), "person", "to"]
+        spans = [" ".join(words[i:j]) for i in range(len(words)) for j in range(i + 1, len(words) + 1)]
+        least = min(edit_distance(notice.text, s) for s in spans if abs(len(s) - len(notice.text)) <= 3) if spans else 9
+        ((_, _, _, hits),) = scanner(1, " ".join(words).encode())
+        assert [hit[3] for hit in hits] == ([least] if least <= 3 else []), words
+
+
 def test_every_one_of_many_adjacent_notices_is_found():
     scanner = LicenseScanner(PHRASES, NOTICES, 0.08)
     ((_, _, _, hits),) = scanner(1, b"Released under thi MIT license. Released under the MIT license. Released undr the MIT license.")
