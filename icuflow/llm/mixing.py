@@ -3,7 +3,8 @@
 A source's weight is its share of tokens to the power ``a``: 1 keeps natural proportions, 0
 gives every source the same weight. The exponent is found by bisection, then each source fills
 its part of the token budget with whole passes over its documents and a last partial pass.
-Passes go through blocks of documents in a new random order each time.
+Passes go through blocks of documents in a new random order each time, and all sources advance
+through their parts at the same pace, so that the weights hold all along.
 """
 
 from __future__ import annotations
@@ -63,16 +64,18 @@ def mix_sources(
 
     Tokens are counted as runs of non-blank characters; ``budget`` defaults to those of all
     ``docs``. Columns: the id, ``source``, ``n_tokens``, ``weight`` (of the source), ``epoch``
-    (pass over the source, from 0), and ``block_key`` and ``order_key``: sorted by epoch and
-    these keys, blocks of all sources alternate at random. A source exceeds its part of the
-    budget by less than one document. A null source is a source of its own; documents without
+    (pass over the source, from 0) and ``position``, from 0 to 1: how far its source's part of the
+    budget has come. Sorted by it, any stretch of the order has every source at its weight, give
+    or take a block. A source exceeds its part of the budget by less than one document. A null source is a source of its own; documents without
     tokens are never read; repeated rows are read once each.
     """
     keyed = docs.select(
         F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
+        # Rows without an id are told apart by their text, so that they don't share one block.
+        F.xxhash64(F.lit(seed), id_col, F.when(F.col(id_col).isNull(), F.col(text_col))).alias("_key"),
     ).where("n_tokens > 0")
-    keyed = materialize(keyed.withColumn("_key", F.xxhash64(F.lit(seed), "_id")), "token-counts")
+    keyed = materialize(keyed, "token-counts")
     size, total = keyed.agg(F.count("*"), F.sum("n_tokens")).first()
     budget = budget or total or 0
     # About as many blocks as documents in a block, so that neither outgrows a task.
@@ -87,20 +90,20 @@ def mix_sources(
         F.col("source").alias("_source"), (raw / scale).alias("weight"), (raw / scale * budget).alias("_part"), "tokens"
     ).withColumn("_passes", F.floor(F.col("_part") / F.col("tokens")))
 
-    in_order = Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed), "_block", "_passes"), "_block")
-    before = F.coalesce(F.sum("_in_block").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    planned = blocks.join(shares, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "_source", F.col("_block").alias("_planned"), "weight", "_passes",
-        (F.col("_part") - F.col("_passes") * F.col("tokens") - before).alias("_take"),
+    # Each pass has its own order of blocks; the last one stops where the part is filled.
+    passes = blocks.join(shares, F.col("source").eqNullSafe(F.col("_source"))).select(
+        "_source", F.col("_block").alias("_planned"), "_in_block", "weight", "_part", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), "_passes")).alias("epoch")
     )
+    in_order = Window.partitionBy("_source", "epoch").orderBy(F.xxhash64(F.lit(seed), "_planned", "epoch"), "_planned")
+    before = F.col("epoch") * F.col("tokens") + F.sum("_in_block").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_in_block")
+    planned = passes.withColumn("_before", before).withColumn("_take", F.least(F.col("_part") - F.col("_before"), F.col("_in_block"))).where("_take > 0")
     read_before = F.sum("n_tokens").over(Window.partitionBy("source", "_block").orderBy("_key", "_id")
                                          .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n_tokens")
-    rows = keyed.join(planned, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_planned")))
-    times = F.col("_passes") + F.when(read_before < F.col("_take"), 1).otherwise(0)
-    read = rows.withColumn("_times", times.cast("int")).where("_times > 0")
-    read = read.withColumn("epoch", F.explode(F.expr("sequence(0, _times - 1)")))
+    rows = keyed.withColumn("_read_before", read_before)
+    read = rows.join(planned, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_planned"))).where("_read_before < _take")
+    # Within its block, a document gets a new random place in each pass.
+    place = F.pmod(F.xxhash64("_key", "epoch"), F.lit(2 ** 30)) / 2 ** 30
     return read.select(
-        F.col("_id").alias(id_col), "source", "n_tokens", "weight", "epoch",
-        F.xxhash64(F.lit(seed), "source", "_block", "epoch").alias("block_key"),
-        F.xxhash64("_key", "epoch").alias("order_key"),
+        F.col("_id").alias(id_col), "source", "n_tokens", "weight", F.col("epoch").cast("int").alias("epoch"),
+        ((F.col("_before") + place * F.col("_take")) / F.col("_part")).alias("position"),
     )

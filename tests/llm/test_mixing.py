@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
 from icuflow.llm.mixing import mix_sources
@@ -34,10 +37,50 @@ def test_repetition_limit_wins_over_entropy(spark):
 
 def test_passes_read_whole_blocks_in_new_orders(spark):
     rows = mix_sources(table(spark, {"a": 500}), budget=3 * 1998).collect()
-    orders = [[r["doc_id"] for r in sorted(rows, key=lambda r: (r["block_key"], r["order_key"])) if r["epoch"] == e] for e in range(2)]
+    orders = [[r["doc_id"] for r in sorted(rows, key=lambda r: r["position"]) if r["epoch"] == e] for e in range(2)]
     assert sorted(orders[0]) == sorted(orders[1]) == list(range(500)) and orders[0] != orders[1]
 
 
+@pytest.mark.parametrize("books", [300, 40])
+def test_every_tenth_of_the_order_keeps_the_weights(spark, books):
+    docs = table(spark, {"web": 3000, "books": books, None: 100})
+    rows = sorted(mix_sources(docs, entropy=0.7, max_repeats=20).collect(), key=lambda r: r["position"])
+    assert 0 <= rows[0]["position"] and rows[-1]["position"] <= 1
+    total, done, tenths = sum(r["n_tokens"] for r in rows), 0, [Counter() for _ in range(10)]
+    for r in rows:
+        tenths[min(9, 10 * done // total)][r["source"]] += r["n_tokens"]
+        done += r["n_tokens"]
+    weights = {r["source"]: r["weight"] for r in rows}
+    in_block = 2 * sum(2 * (1 + i % 3) for i in range(3000)) / 3000 ** 0.5  # tokens of a block, with room for chance
+    for tenth in tenths:
+        for source, weight in weights.items():
+            assert abs(tenth[source] - weight * total / 10) < in_block, (tenth, weights)
+
+
+def plain_mix(sizes: dict[str, list[int]], weights: dict[str, float], budget: int) -> dict[str, int]:
+    """Tokens read of each source when whole passes and then single documents fill its part."""
+    read = {}
+    for source, tokens in sizes.items():
+        part = weights[source] * budget
+        read[source] = int(part // sum(tokens)) * sum(tokens)
+        for n in tokens:
+            if read[source] >= part:
+                break
+            read[source] += n
+    return read
+
+
+def test_parts_equal_a_plain_mixer(spark):
+    docs = table(spark, {"a": 90, "b": 20, "c": 7})
+    rows = mix_sources(docs, budget=900, entropy=0.9, max_repeats=30).collect()
+    sizes: dict[str, list[int]] = {}
+    for r in sorted({(r["doc_id"], r["source"], r["n_tokens"]) for r in rows}):
+        sizes.setdefault(r[1], []).append(r[2])
+    expected = plain_mix(sizes, {r["source"]: r["weight"] for r in rows}, 900)
+    for source, tokens in expected.items():
+        assert abs(sum(r["n_tokens"] for r in rows if r["source"] == source) - tokens) <= max(sizes[source])
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", "x y"), (1, "a", "x y"), (2, None, None), (3, "b", "")], "doc_id long, source string, text string")
     assert [r["doc_id"] for r in mix_sources(docs).collect()] == [1, 1]
