@@ -50,7 +50,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mixture: a row with its text for each time that a document is read."""
     docs = with_row_key(docs)
-    order = mix_sources(docs, "row_key").select(F.col("row_key").alias("_read"), "weight", "epoch", "block_key", "order_key")
+    order = mix_sources(docs, "row_key").select(F.col("row_key").alias("_read"), "weight", "epoch", "position")
     texts = docs.select("doc_id", "text", "source", "row_key")
     return texts.join(order, texts["row_key"].eqNullSafe(order["_read"])).drop("_read", "row_key")
 
