@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from icuflow.llm.rows import fields, map_rows
 
-SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "canvas", "select", "option"}
+SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "canvas", "select", "option", "textarea"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
     "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -50,23 +50,28 @@ _HOLDS_OTHERS = regex.compile(rf"(?<![a-z]){_OTHERS}|(?<!\S)sidebar(?!\S)")
 _OTHER_ARTICLE = regex.compile(rf"(?<!\S)(?:div-)?{_OTHERS}")
 _HEADER = regex.compile(r"(?<![a-z]|site-)header(?![a-z])")
 _CONTENT = regex.compile(r"(?<![a-z])(?:article\w*|content|main|post|entry|story|text|body)(?![a-z])")
+_CAPITAL = regex.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 _UNFINISHED = regex.compile(r"</?[A-Za-z]|<[!?]")
 
+# What surrounds a page's text has less of it than this. An element with more is a wrapper, whatever
+# its name says; among comments and previews only one with nearly everything is.
+WRAPPER_SHARE, OTHERS_WRAPPER_SHARE = 0.5, 0.95
+
 # Features of an element and the weight each is expected to have before any page is seen.
 PRIOR = {
     "bias": -0.5, "article": 4.0, "around": -5.0, "boilerplate name": -5.0, "content name": 2.0, "page header": -4.0,
     "within article": 3.0, "within around": -8.0, "heading": 0.5, "paragraph": 0.5, "text length": 0.5, "link share": -2.0,
-    "no text": 0.0,
+    "no text": 0.5,
 }
 # Expected log potential of a parent and a child that agree.
 AGREEMENT = 1.5
 
 
 class Element:
-    """A block element: ``text`` is a list of (position in the page, characters, characters in links)."""
+    """A block element; ``share`` is its part of the page's text outside links."""
 
     def __init__(self, parent: int, tag: str, names: str):
-        self.parent, self.tag, self.names = parent, tag, names
+        self.parent, self.tag, self.names, self.share = parent, tag, names, 0.0
 
 
 class PageTree(HTMLParser):
@@ -115,7 +120,7 @@ class PageTree(HTMLParser):
             if self.open[depth][0] in SCOPES:
                 break
         self.end_block()
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        names = _CAPITAL.sub("-", " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))).lower()
         self.elements.append(Element(self.open[-1][1], tag, names))
         self.skipping += tag in SKIPPED
         self.open_tags[tag] += 1
@@ -155,6 +160,13 @@ def parse_page(html: str) -> PageTree:
         tree.rawdata = ""  # as in a browser, a tag or comment that the page ends in isn't text
     tree.close()
     tree.end_block()
+    for element, text, links in tree.blocks:
+        tree.elements[element].share += len(text) * (1 - links)
+    for e in reversed(tree.elements[1:]):
+        tree.elements[e.parent].share += e.share
+    whole = tree.elements[0].share or 1.0
+    for e in tree.elements:
+        e.share /= whole
     return tree
 
 
@@ -163,6 +175,8 @@ def named_around(element: Element, in_article: bool) -> bool:
     if element.tag == "main" or not _BOILERPLATE.search(element.names):
         return False
     names = _LAYOUT.sub(" ", element.names)
+    if element.share > (OTHERS_WRAPPER_SHARE if _HOLDS_OTHERS.search(names) else WRAPPER_SHARE):
+        return False
     if element.tag == "article":
         return _OTHER_ARTICLE.search(names) is not None
     return _BOILERPLATE.search(_HEADER.sub(" ", names) if in_article else names) is not None
@@ -198,7 +212,7 @@ def describe(tree: PageTree, show_tags: bool = True) -> np.ndarray:
     for at, e in enumerate(tree.elements):
         above = rows[e.parent] if at else [0.0] * len(PRIOR)
         article = float(show_tags and e.tag in ARTICLE and not others[at])
-        around = float(show_tags and e.tag in AROUND)
+        around = float(show_tags and e.tag in AROUND and not (e.tag == "form" and e.share > WRAPPER_SHARE))
         in_article = max(above[1], above[6])
         boilerplate = float(named_around(e, in_article > 0))
         named_content = float(not boilerplate and _CONTENT.search(e.names) is not None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
 import random
 import re
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from icuflow.llm import language, queries
 from icuflow.llm.chat import format_conversations, format_turn, parse_turns, read_back
 from icuflow.llm.decontamination import find_contamination
-from icuflow.llm.html_text import AGREEMENT, PRIOR, article_elements, extract_text, main_text, parse_page, train_page_model
+from icuflow.llm.html_text import AGREEMENT, PRIOR, article_elements, extract_text, main_text, marginals, parse_page, train_page_model
 from icuflow.llm.language import identify_languages, train_language_model
 from icuflow.llm.licenses import NOTICES, PHRASES, LicenseScanner, Notice, scan_licenses
 from icuflow.llm.token_counts import PieceCounter, automaton, count_tokens
@@ -155,6 +157,39 @@ PAGES = [
 ]
 
 
+WRAPPERS = [
+    "header-fixed", "nav-open", "sidebar-right", "sticky-nav", "menu-closed", "banner-top", "login-enabled", "headerStuck", "popup-free", "navy-menu-3",
+    "page search-on", "widget", "comments-12 zzz",
+]
+
+
+@pytest.mark.parametrize("name", WRAPPERS)
+def test_a_wrapper_may_have_any_name(name):
+    text = "<h1>A title</h1><p>The first paragraph of a page, which has no article element.</p><p>And a second one of some length.</p>"
+    around = "<div class='siteHeader'><p>Our site, the best there is</p></div>{}<div id=pageFooter><p>All rights reserved by us</p></div><textarea>Write here</textarea>"
+    model = np.array(list(PRIOR.values())), AGREEMENT
+    for page in (f"<div class='{name}'>{around.format(text)}</div>", around.format(f"<div class='{name}'><div>{text}</div></div>"), f"<form>{around.format(text)}</form>"):
+        if "comments" in name and not page.startswith(("<div class='c", "<form")):
+            continue  # comments beside other text are comments
+        assert main_text(page, *model) == "A title The first paragraph of a page, which has no article element. And a second one of some length.", page
+
+
+def test_marginals_equal_a_sum_over_all_labellings():
+    rng = random.Random(8)
+    for _ in range(100):
+        size = rng.randrange(1, 9)
+        parents = [-1] + [rng.randrange(i) for i in range(1, size)]
+        scores, apart, agreement = [rng.gauss(0, 2) for _ in parents], [rng.random() < 0.3 for _ in parents], rng.random() * 3
+        total, content, agree = 0.0, [0.0] * size, 0.0
+        for labels in itertools.product((0, 1), repeat=size):
+            same = sum(labels[i] == labels[parents[i]] for i in range(1, size) if not apart[i])
+            weight = math.exp(sum(s for s, x in zip(scores, labels) if x) + agreement * same)
+            total, agree = total + weight, agree + weight * same
+            content = [c + weight * x for c, x in zip(content, labels)]
+        chances, agreeing = marginals(parents, scores, agreement, apart)
+        assert np.allclose(chances, np.array(content) / total) and math.isclose(agreeing, agree / total, abs_tol=1e-9)
+
+
 def test_odd_markup_is_read_like_in_a_browser():
     article = "<nav><a href='/'>Home</a></nav><article><h1>A title</h1><p>The first paragraph of the article.</p></article>"
     model = np.array(list(PRIOR.values())), AGREEMENT
