@@ -173,4 +173,6 @@ def drop_common_lines(
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
         out = out.mapInArrow(probe, schema)
+        if first + shards_per_pass < shards:
+            out = materialize(out, "lines-left")  # otherwise all passes would run at once, each with its shards
     return out.select(id_col, F.col("_text").cast("string").alias("text"), "n_lines", "n_dropped")

@@ -58,15 +58,18 @@ def keep_ids(df: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame
     return df.join(wanted, df[id_col].eqNullSafe(wanted["_wanted_id"]), "left_semi")
 
 
-def with_row_key(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``df`` with a ``row_key`` that differs for every row; of rows with the same id and text, one is left.
+def with_row_key(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, str]:
+    """``df`` with one more column, a key that differs for every row, and the name of that column.
 
-    The key is the id if none repeats, otherwise the id with a digest of the text. Keys are in the
-    order of ids, and those without an id come last.
+    Of rows with the same id and text, one is left. The key is the id if none repeats, otherwise the id
+    with a digest of the text. Keys are in the order of ids, and those without an id come last.
     """
+    name = "row_key"
+    while name in df.columns:
+        name = f"_{name}"
     if df.groupBy(id_col).count().where("count > 1").isEmpty():
-        return df.withColumn("row_key", F.col(id_col))
+        return df.withColumn(name, F.col(id_col)), name
     digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), digest.alias("digest"))
     first = F.min_by(F.struct(*[F.col(c) for c in df.columns]), F.xxhash64(*df.columns))
-    return df.groupBy(key.alias("row_key")).agg(first.alias("_row")).select("_row.*", "row_key")
+    return df.groupBy(key.alias(name)).agg(first.alias("_row")).select("_row.*", name), name

@@ -168,7 +168,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two rewrites until nothing changes: point all larger neighbours of a node at its
     least neighbour, then do the same for its smaller neighbours. Each round is stored in the
-    shared work folder, so a lost executor costs one round at most.
+    shared work folder, so a lost executor costs one round at most. The least neighbours are stored
+    before they are joined, so that Spark can split the join at a node with very many neighbours.
     """
     def stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
         table = materialize(edges.where("a <> b").distinct(), "links")
@@ -183,9 +184,9 @@ def components(links: DataFrame) -> DataFrame:
     while state != before and state[0]:
         before = state
         both = edges.union(edges.select("b", "a"))
-        large = both.join(least(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a <> b").distinct()
-        lows = least(large)
+        large = both.join(materialize(least(both), "least-neighbours"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = materialize(large.where("a <> b").distinct(), "links-to-least")
+        lows = materialize(least(large), "least-neighbours")
         small = large.join(lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         small = small.union(lows.select("a", F.col("low").alias("b")))
         edges, state = stored(small)
@@ -212,6 +213,6 @@ def near_duplicates(
     owners = materialize(owners, "distinct-fingerprints")
     roots = components(fingerprint_links(owners.select("print"), bits))
     owners = owners.join(roots, F.col("print") == F.col("node"), "left").withColumn("root", F.coalesce("root", "print"))
-    least = owners.groupBy(F.col("root").alias("_root")).agg(F.min("owner").alias("component_id"))
+    least = materialize(owners.groupBy(F.col("root").alias("_root")).agg(F.min("owner").alias("component_id")), "component-ids")
     owners = owners.join(least, F.col("root") == F.col("_root")).select("print", "component_id")
     return prints.join(owners, F.col("fingerprint") == F.col("print")).select(prints[id_col], "fingerprint", "component_id")

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import random
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pytest
 import xxhash
 
-from icuflow.llm import line_dedup, queries
+from icuflow.llm import line_dedup, queries, simhash
 from icuflow.llm.exact_dedup import exact_duplicates
 from icuflow.llm.line_dedup import PerfectHash, drop_common_lines
 from icuflow.llm.simhash import fingerprint, links_within, near_duplicates
+from icuflow.sources.sinks import materialize
 from tests.support import assert_same_rows, data_dir
 
 DOCS = "doc_id long, text string, kept string, _text string"
@@ -140,23 +142,46 @@ def test_lines_dropped_in_several_passes(spark, monkeypatch):
         lines = (t or "").split("\n")
         stay = [x for x in lines if not x.strip() or sum(x.strip().lower() in k for k in keys) < 10]
         expected[n] = ("\n".join(stay), len(lines), len(lines) - len(stay))
-    got = drop_common_lines(docs, shards_per_pass=1).collect()
+    left = drop_common_lines(docs, shards_per_pass=1)
+    assert left._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1  # one pass's shards in memory at a time
+    got = left.collect()
     assert {r["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in got} == expected
 
 
-def test_a_text_with_very_many_copies_is_joined_in_parts(spark):
+@contextmanager
+def joins_split_early(spark):
+    """Settings under which Spark splits joins of small test tables as it does those of large ones."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     before = {key: spark.conf.get(key) for key in settings}
-    docs = spark.range(0, 200_000, 1, 16).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'copied' ELSE concat('t', id % 50000) END AS text")
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
-        found = exact_duplicates(docs)
-        assert max(r["group_size"] for r in found.collect()) == 66_667
-        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+        yield
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_a_text_with_very_many_copies_is_joined_in_parts(spark):
+    docs = spark.range(0, 200_000, 1, 16).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'copied' ELSE concat('t', id % 50000) END AS text")
+    with joins_split_early(spark):
+        found = exact_duplicates(docs)
+        assert max(r["group_size"] for r in found.collect()) == 66_667
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_very_large_group_of_links_is_joined_in_parts(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(simhash, "materialize", lambda df, name: joined.append((name, df)) or materialize(df, name))
+    links = spark.range(1, 150_000, 1, 16).selectExpr("IF(id % 2 = 0, 0, abs(xxhash64(id - id % 5)) + 1) AS a", "abs(xxhash64(id)) + 1 AS b")
+    with joins_split_early(spark):
+        roots = simhash.components(links)
+        assert roots.where("root = 0").count() > 75_000
+    monkeypatch.undo()
+    with joins_split_early(spark):
+        large = next(df for name, df in joined if name == "links-to-least")
+        large.collect()
+        assert "skew=true" in large._jdf.queryExecution().executedPlan().toString()

@@ -93,7 +93,7 @@ def test_pipeline_stages_on_odd_rows(spark):
         (1, text, "en"), (2, text.replace(" ", "  "), "en"), (2, text.replace(" ", "  "), "en"), (3, text.upper(), None), (4, None, "en"),
         (None, "null has its own words here", "en"), (5, "12 34", "en"), (6, "", None), (7, "der Hund und die Katze", "de"), (1, text, "en"),
     ]
-    docs = spark.createDataFrame([(*r, "s", 5, 0.5, True) for r in rows], "doc_id long, text string, lang string, source string, n_chars long, score double, kept boolean")
+    docs = spark.createDataFrame([(*r, "s", 5, 0.5, 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long, score double, row_key int")
     left = [{1, 2, 3, None, 7}, {1, 3, None, 7}, {1, None, 7}, {1, None, 7}]
     for (_, stage), expected in zip(corpus_pipeline.STAGES, left):
         out = stage(spark, docs, data_dir("sf0.01"))
