@@ -22,37 +22,37 @@ from icuflow.sources.sinks import materialize
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told; null texts and texts without letters go."""
-    model, docs = train_language_model(docs), with_row_key(docs)
-    found = identify_languages(docs, model, "row_key")
-    return keep_ids(docs, found.where(F.col("lang_pred") != UNKNOWN), "row_key").drop("row_key")
+    model, (docs, key) = train_language_model(docs), with_row_key(docs)
+    found = identify_languages(docs, model, key)
+    return keep_ids(docs, found.where(F.col("lang_pred") != UNKNOWN), key).drop(key)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text."""
-    docs = with_row_key(docs)
-    return keep_ids(docs, exact_duplicates(docs, "row_key").where("kept"), "row_key").drop("row_key")
+    docs, key = with_row_key(docs)
+    return keep_ids(docs, exact_duplicates(docs, key).where("kept"), key).drop(key)
 
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one whose id names the group."""
-    docs = with_row_key(docs)
-    groups = near_duplicates(docs, "row_key", shingle=3, bits=2)
-    return keep_ids(docs, groups.where(F.col("row_key").eqNullSafe(F.col("component_id"))), "row_key").drop("row_key")
+    docs, key = with_row_key(docs)
+    groups = near_duplicates(docs, key, shingle=3, bits=2)
+    return keep_ids(docs, groups.where(F.col(key).eqNullSafe(F.col("component_id"))), key).drop(key)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that cover no benchmark item to four fifths."""
-    docs = with_row_key(docs)
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row_key").select(F.col("row_key").alias("_found"))
-    return docs.join(found, docs["row_key"].eqNullSafe(found["_found"]), "left_anti").drop("row_key")
+    docs, key = with_row_key(docs)
+    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key).select(F.col(key).alias("_found"))
+    return docs.join(found, docs[key].eqNullSafe(found["_found"]), "left_anti").drop(key)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mixture: a row with its text for each time that a document is read."""
-    docs = with_row_key(docs)
-    order = mix_sources(docs, "row_key").select(F.col("row_key").alias("_read"), "weight", "epoch", "position")
-    texts = docs.select("doc_id", "text", "source", "row_key")
-    return texts.join(order, texts["row_key"].eqNullSafe(order["_read"])).drop("_read", "row_key")
+    docs, key = with_row_key(docs)
+    order = mix_sources(docs, key).select(F.col(key).alias("_read"), "weight", "epoch", "position")
+    texts = docs.select("doc_id", "text", "source", key)
+    return texts.join(order, texts[key].eqNullSafe(order["_read"])).drop("_read", key)
 
 
 STAGES = [
