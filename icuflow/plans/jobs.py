@@ -455,11 +455,16 @@ def random_walk_similar(spark: SparkSession, source_dir: str) -> DataFrame:
     return gr.random_walk_similar(edges, t.get("patients"), default_source(t), k=10)
 
 
+def similar_patient_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of patients that share at least half of all their concepts, with its Jaccard weight."""
+    sets = materialize(gr.concept_sets(latest_of(Tables(spark, source_dir))), "concept-sets")
+    return gr.similar_pairs(sets, threshold=0.5)
+
+
 def cluster_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Three clusters of patients by power iteration clustering of the Jaccard graph."""
+    """Three clusters of patients by power iteration over the Jaccard similarity of all of them."""
     sets = materialize(gr.concept_sets(latest_of(Tables(spark, source_dir))), "concept-sets")
-    pairs = materialize(gr.all_pairs_jaccard(sets), "jaccard-pairs")
-    return gr.cluster_patients(pairs, k=3)
+    return gr.cluster_patients(sets, k=3)
 
 
 # ---------------------------------------------------------------- stores and the extraction job

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,13 +164,49 @@ def test_edges_of_a_concept_shared_by_all_patients_are_split(spark):
 
 
 def test_clusters_keep_identical_patients_together(spark):
-    sets = _sets(spark, {**NESTED, 4: ["a"]})
-    pairs = gr.all_pairs_jaccard(sets)
-    out = {r["subject_id"]: r["cluster"] for r in gr.cluster_patients(pairs, k=3).collect()}
-    assert len(set(out.values())) == 3
+    out = {r["subject_id"]: r["cluster"] for r in gr.cluster_patients(_sets(spark, {**NESTED, 4: ["a"]}), k=3).collect()}
+    assert set(out.values()) == {0, 1, 2}
     assert out[3] == out[4]
 
 
+def test_hashed_similarity_is_close_to_that_of_all_pairs(spark):
+    rng = random.Random(7)
+    people = {i: {f"c{min(rng.randrange(40), rng.randrange(40))}" for _ in range(rng.randrange(1, 16))} for i in range(150)}
+    sets = _sets(spark, {i: sorted(c) for i, c in people.items()})
+    buckets = gr.hash_buckets(sets, 512).withColumn("value", F.col("subject_id") % 7 / 1.0)
+    for small in (True, False):
+        got = {r["subject_id"]: r["total"] for r in gr.similarity_step(buckets, "value", small).collect()}
+        for i, own in people.items():
+            exact = sum(len(own & other) / len(own | other) * (j % 7) for j, other in people.items() if j != i)
+            assert got[i] == pytest.approx(exact, rel=0.2, abs=3)
+
+
+def test_planted_groups_become_clusters(spark):
+    # Made-up patients of three groups that share few concepts with one another.
+    rng = random.Random(9)
+    people = {i: [f"g{i % 3}-{n}" for n in rng.sample(range(20), 12 - 3 * (i % 3))] + ["common"] for i in range(90)}
+    out = {r["subject_id"]: r["cluster"] for r in gr.cluster_patients(_sets(spark, people | {90: ["alone"]}), k=3).collect()}
+    assert out.pop(90) is None and out == {i: i % 3 for i in range(90)}
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.6, 0.9, 1.0])
+def test_similar_pairs_are_exactly_those_above_the_threshold(spark, threshold):
+    rng = random.Random(threshold)
+    people = {i: {f"c{min(rng.randrange(40), rng.randrange(40))}" for _ in range(rng.randrange(1, 16))} for i in range(120)}
+    people |= {200 + i: people[i] | {"c1"} for i in range(40)}
+    expected = {
+        (a, b): len(people[a] & people[b]) / len(people[a] | people[b]) for a, b in itertools.combinations(sorted(people), 2)
+        if len(people[a] & people[b]) / len(people[a] | people[b]) >= threshold
+    }
+    got = {(r["src"], r["dst"]): r["weight"] for r in gr.similar_pairs(_sets(spark, {i: sorted(c) for i, c in people.items()}), threshold).collect()}
+    assert got == pytest.approx(expected) and expected
+
+
+def test_patients_without_anything_in_common_have_no_cluster(spark):
+    out = gr.cluster_patients(_sets(spark, {1: ["a"], 2: ["b"]})).collect()
+    assert sorted((r["subject_id"], r["cluster"]) for r in out) == [(1, None), (2, None)]
+
+
 def test_records_drop_unknown_patients_and_null_codes(spark):
     patients = spark.createDataFrame([(1,)], "subject_id long")
     diagnoses = spark.createDataFrame([(1, 10, "4019", 1), (2, 11, "4019", 2), (1, 10, None, 3)],
