@@ -24,7 +24,10 @@ def test_csv_ingest_drops_malformed_lines_whatever_is_selected(spark, tmp_path):
         "Extra,1,Blood,Chemistry,x,y\n"
         "Bad id,notanumber,Blood,Chemistry,z\n"
     )
-    table = read_csv(spark, str(path), SCHEMAS["d_labitems"])
+    table = read_csv(spark, str(path), SCHEMAS["d_labitems"], rejects_at=str(tmp_path / "rejects"))
+    rejects = {r["line"]: r for r in spark.read.parquet(str(tmp_path / "rejects")).collect()}
+    assert set(rejects) == {"Potassium,50971,Blood", "Extra,1,Blood,Chemistry,x,y", "Bad id,notanumber,Blood,Chemistry,z"}
+    assert rejects["Potassium,50971,Blood"]["itemid"] == 50971 and all(r["file"].endswith("D_LABITEMS.csv") for r in rejects.values())
     assert table.columns == [f.name for f in SCHEMAS["d_labitems"].fields]
     rows = {r["itemid"]: r for r in spark.table("D_LABITEMS").collect()}
     assert set(rows) == {50983, 50931}
