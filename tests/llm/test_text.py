@@ -300,7 +300,7 @@ def test_reordered_and_partial_benchmark_items(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, item_id string")
     for words_per_pass in (1, 1000):
         rows = find_contamination(docs, items, words_per_pass=words_per_pass).collect()
-        assert {(r["doc_id"], r["item_id"], r["coverage"]) for r in rows} == {(1, 10, 1.0), (6, 13, 1.0), (7, 10, 1.0)}
+        assert {(r["doc_id"], r["item_id"], r["coverage"]) for r in rows} == {(1, 10, 1.0), (6, 13, 1.0), (7, 10, 1.0), (8, 11, 1.0)}
         assert {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in rows}[1] == [(1, 8), (10, 17)]
     assert find_contamination(docs, items.limit(0)).count() == 0
 
