@@ -63,13 +63,11 @@ def gcs_events(gcs: DataFrame, cohort: DataFrame) -> DataFrame:
     )
 
 
-def events_in_window(numbers: DataFrame, gcs: DataFrame, cohort: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
-    """Cohort patients' events with anchor <= charttime <= anchor + ``hours`` (both ends closed).
+def within_window(events: DataFrame, cohort: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
+    """Events of cohort patients with anchor <= charttime <= anchor + ``hours`` (both ends closed).
 
     Matching is on the patient only. Adds ``elapsed_seconds`` since the anchor.
     """
-    measured = numbers.select("subject_id", "feature", "row_id", "charttime", "value", "number")
-    events = measured.unionByName(gcs_events(gcs, cohort))
     anchors = first_icu_intime(cohort).withColumnRenamed("intime", "anchor")
     joined = events.join(anchors, "subject_id", "inner")
     in_window = joined.where(
@@ -87,6 +85,12 @@ def events_in_window(numbers: DataFrame, gcs: DataFrame, cohort: DataFrame, hour
     )
 
 
+def events_in_window(numbers: DataFrame, gcs: DataFrame, cohort: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
+    """Measured signals and coma scores of cohort patients within the window (:func:`within_window`)."""
+    measured = numbers.select("subject_id", "feature", "row_id", "charttime", "value", "number")
+    return within_window(measured.unionByName(gcs_events(gcs, cohort)), cohort, hours)
+
+
 def event_hour_slots(events: DataFrame, hours: int = WINDOW_HOURS, shift: int = 1) -> DataFrame:
     """Assign each windowed event its hourly slot (one-hour shift by default)."""
     return events.select(
@@ -105,6 +109,15 @@ def _erase_missing(number: Column, zero_is_missing: bool = True) -> Column:
     return number
 
 
+def slot_winners(slots: DataFrame) -> DataFrame:
+    """The event that counts of every (patient, feature, slot), with the columns of ``slots``.
+
+    Winners of winners are the winners of all rows, so slots can be reduced in any number of steps.
+    """
+    agg = slots.groupBy("subject_id", "feature", "slot").agg(F.max(_winner()).alias("w"))
+    return agg.select("subject_id", "feature", "w.row_id", "w.charttime", "w.number", "slot")
+
+
 def last_value_per_slot(slots: DataFrame, zero_is_missing: bool = True) -> DataFrame:
     """Last event per (patient, feature, slot); a zero or unreadable winner erases the slot.
 

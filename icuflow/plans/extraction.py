@@ -93,9 +93,9 @@ _RUN = "_run"
 _ENTRY = "table_name string, row_count long, run string, source string"
 
 
-def _source_state(spark: SparkSession, source_dir: str) -> str:
-    """A digest of the names, sizes and times of the raw files that the extraction reads."""
-    paths = [table_path(source_dir, name) for name in SOURCE_TABLES]
+def source_state(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = SOURCE_TABLES) -> str:
+    """A digest of the names, sizes and times of the raw files of ``tables``."""
+    paths = [table_path(source_dir, name) for name in tables]
     files = spark.read.format("binaryFile").load(paths)
     state = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"))
     return "{n}-{h}".format(**state.first().asDict())
@@ -124,7 +124,7 @@ def extract_all(spark: SparkSession, source_dir: str, out_dir: str, resume: bool
     ``parallel_writes`` tables are written at once: each is an independent Spark job, and
     submitting them from several threads lets small jobs share the cluster instead of queueing.
     """
-    source, manifest = _source_state(spark, source_dir), _manifest(spark, out_dir)
+    source, manifest = source_state(spark, source_dir), _manifest(spark, out_dir)
     last = manifest.get(_RUN)
     if resume and last and last["row_count"] is None and last["source"] == source:
         run = last["run"]
