@@ -7,6 +7,10 @@ that stored long table. Each output table is written with overwrite and recorded
 manifest after its write commits. A run that was stopped is resumed if the raw files are still the
 same: the tables it completed are skipped. In all other cases every table is written anew;
 nothing is ever appended twice.
+
+Runs take turns in two folders, and the last step of a run adds one small file that names its folder
+as the current one. Whoever reads the tables through :func:`published_folder` therefore sees the
+nineteen tables of one run, also while the next run writes or after it was stopped.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ from icuflow.sources.sinks import materialize, read_csv_export, write_csv
 from icuflow.sources.tables import Tables, table_path
 
 MANIFEST = "_extraction_manifest"
+PUBLISHED = "_published"
 # The raw tables that the extraction reads.
 SOURCE_TABLES: tuple[str, ...] = (
     "patients", "icustays", "admissions", "services", "diagnoses_icd", "chartevents", "labevents", "outputevents",
@@ -114,9 +119,33 @@ def _record(spark: SparkSession, out_dir: str, name: str, count: int | None, run
     entry.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, MANIFEST, f"table={name}"))
 
 
+def _published_runs(spark: SparkSession, out_dir: str) -> int:
+    """How many runs were completed under ``out_dir``."""
+    try:
+        runs = spark.read.schema("number long").json(os.path.join(out_dir, PUBLISHED))
+    except AnalysisException:
+        return 0
+    return runs.agg(F.max("number")).first()[0] or 0
+
+
+def _run_folder(out_dir: str, number: int) -> str:
+    return os.path.join(out_dir, f"side={number % 2}")
+
+
+def published_folder(spark: SparkSession, out_dir: str) -> str:
+    """The folder with the tables of the last complete run, one subfolder each.
+
+    It stays as it is until the run after the next one starts to write.
+    """
+    number = _published_runs(spark, out_dir)
+    if not number:
+        raise FileNotFoundError(f"no extraction was completed under {out_dir}")
+    return _run_folder(out_dir, number)
+
+
 def extract_all(spark: SparkSession, source_dir: str, out_dir: str, resume: bool = True,
                 parallel_writes: int = 4) -> DataFrame:
-    """Write all nineteen extraction tables under ``out_dir`` and return (table_name, row_count).
+    """Write and publish all nineteen extraction tables under ``out_dir``; (table_name, row_count).
 
     With ``resume``, a run that was stopped goes on with the tables it had not completed, provided
     that no raw file has changed since; a finished run is never resumed. Each table is written
@@ -125,7 +154,8 @@ def extract_all(spark: SparkSession, source_dir: str, out_dir: str, resume: bool
     submitting them from several threads lets small jobs share the cluster instead of queueing.
     """
     source, manifest = source_state(spark, source_dir), _manifest(spark, out_dir)
-    last = manifest.get(_RUN)
+    number = _published_runs(spark, out_dir) + 1
+    folder, last = _run_folder(out_dir, number), manifest.get(_RUN)
     if resume and last and last["row_count"] is None and last["source"] == source:
         run = last["run"]
     else:
@@ -137,7 +167,7 @@ def extract_all(spark: SparkSession, source_dir: str, out_dir: str, resume: bool
 
     def export(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, df = item
-        path = os.path.join(out_dir, name)
+        path = os.path.join(folder, name)
         write_csv(df, path, order_by=order.get(name))
         count = read_csv_export(spark, path, df.schema).count()
         _record(spark, out_dir, name, count, run, source)
@@ -146,5 +176,7 @@ def extract_all(spark: SparkSession, source_dir: str, out_dir: str, resume: bool
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         counts = {**done, **dict(pool.map(export, todo.items()))}
     _record(spark, out_dir, _RUN, len(counts), run, source)
+    pointer = spark.createDataFrame([(number,)], "number long").coalesce(1)
+    pointer.write.mode("append").json(os.path.join(out_dir, PUBLISHED))
     rows = [(name, int(counts[name])) for name in TABLE_ORDER]
     return spark.createDataFrame(rows, "table_name string, row_count long")

@@ -1,19 +1,25 @@
 """Coma scores maintained as chart events stream in, late and out-of-order rows included.
 
-Two tables grow with the stream, one folder per micro-batch. ``groups`` holds what each delivery
+Two tables grow with the stream. ``groups`` holds what each delivery
 measured per (stay, charttime); merging by maximum gives the same components whatever the order of
 arrival. ``scores`` holds the scores that a delivery could change: those of its own instants and of
 the six hours after them, computed by the batch rules over the merged groups. The current score of
 an instant is the latest one written.
 
-A replayed micro-batch overwrites its own folders, so a restart neither loses nor repeats rows. No
-row is ever too late, and no state is held between micro-batches. Groups are read back only from
+Both tables have a fixed number of folders, however long the feed. Micro-batches write to a ring of
+them, and every half turn all that is stored is merged into one of two further folders, which take
+turns. The ring overwrites only what both of them hold by then. Rows that stand in several folders
+merge to the same result, so readers take all folders, and a run that stops at any point, also while
+it merges, is continued by replaying its micro-batch.
+
+No row is ever too late, and no state is held between micro-batches. Groups are read back only from
 around the times that a delivery covers, which skips most of the stored files on a live feed.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +31,9 @@ from icuflow.streaming.signals import event_stream
 GROUP_SCHEMA = "icustay_id bigint, charttime timestamp_ntz, motor double, verbal double, eyes double, endotrachflag int"
 SCORE_SCHEMA = (
     "icustay_id bigint, charttime timestamp_ntz, gcs double, gcsmotor double, gcsverbal double, "
-    "gcseyes double, endotrachflag int"
+    "gcseyes double, endotrachflag int, batch long"
 )
+HALF_TURN = 16
 
 
 def _bucket() -> Column:
@@ -40,6 +47,21 @@ def merged_groups(groups: DataFrame) -> DataFrame:
     )
 
 
+def latest_scores(scores: DataFrame) -> DataFrame:
+    """The score of every (stay, charttime) that was written last, with its ``batch``."""
+    latest = F.max_by(F.struct(*GCS_COLUMNS, "batch"), "batch").alias("score")
+    return scores.groupBy("icustay_id", "charttime").agg(latest).select("score.*")
+
+
+def _merge_folders(spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame],
+                   batch_id: int, half_turn: int) -> None:
+    """Merge the table's folders into the older of its two merged ones, in the order of time."""
+    target = 2 * half_turn + (batch_id // half_turn) % 2
+    others = spark.read.schema(f"{schema}, slot int").parquet(folder).where(F.col("slot") != target).drop("slot")
+    rows = merge(others).repartitionByRange("charttime", "icustay_id").sortWithinPartitions("charttime")
+    rows.write.mode("overwrite").parquet(os.path.join(folder, f"slot={target}"))
+
+
 def changed_scores(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Scores over all ``stored`` groups that the ``arrived`` ones, already among them, can have changed.
 
@@ -64,17 +86,26 @@ def changed_scores(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def run_score_stream(
-    spark: SparkSession, chart_folder: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, chart_folder: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1,
+    half_turn: int = HALF_TURN,
 ) -> DataFrame:
-    """Process every chart file that has arrived since the last run and return the current scores."""
+    """Process every chart file that has arrived since the last run and return the current scores.
+
+    Each table keeps ``2 * half_turn + 2`` folders; the number must stay the same for a store.
+    """
     groups_dir, scores_dir = os.path.join(out_dir, "groups"), os.path.join(out_dir, "scores")
 
     def update(chart: DataFrame, batch_id: int) -> None:
-        session, folder = chart.sparkSession, os.path.join(groups_dir, f"batch={batch_id}")
+        session, slot = chart.sparkSession, f"slot={batch_id % (2 * half_turn)}"
+        if batch_id and batch_id % half_turn == 0:
+            _merge_folders(session, groups_dir, GROUP_SCHEMA, merged_groups, batch_id, half_turn)
+            _merge_folders(session, scores_dir, SCORE_SCHEMA, latest_scores, batch_id, half_turn)
+        folder = os.path.join(groups_dir, slot)
         gcs_groups(chart).write.mode("overwrite").parquet(folder)
         arrived = session.read.schema(GROUP_SCHEMA).parquet(folder)
         stored = session.read.schema(GROUP_SCHEMA).parquet(groups_dir)
-        changed_scores(stored, arrived).write.mode("overwrite").parquet(os.path.join(scores_dir, f"batch={batch_id}"))
+        scores = changed_scores(stored, arrived).withColumn("batch", F.lit(batch_id).cast("long"))
+        scores.write.mode("overwrite").parquet(os.path.join(scores_dir, slot))
 
     query = (
         event_stream(spark, chart_folder, "chartevents", files_per_batch)
@@ -89,6 +120,5 @@ def run_score_stream(
 
 def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest score of every (stay, charttime)."""
-    written = spark.read.schema(SCORE_SCHEMA + ", batch long").parquet(os.path.join(out_dir, "scores"))
-    latest = F.max_by(F.struct(*GCS_COLUMNS), "batch").alias("score")
-    return written.groupBy("icustay_id", "charttime").agg(latest).select("score.*")
+    written = spark.read.schema(SCORE_SCHEMA).parquet(os.path.join(out_dir, "scores"))
+    return latest_scores(written).select(*GCS_COLUMNS)

@@ -57,6 +57,10 @@ def test_stays_store_groups_patients_in_time_order(spark, tmp_path):
         seen |= set(subjects)
 
 
+def _published(spark, out, name):
+    return spark.read.option("header", True).csv(os.path.join(extraction.published_folder(spark, out), name))
+
+
 def test_extraction_restart_after_a_failure_matches_one_run(spark, tmp_path, monkeypatch):
     source = data_dir("sf0.001")
     clean = {r["table_name"]: r["row_count"] for r in extraction.extract_all(spark, source, str(tmp_path / "a")).collect()}
@@ -76,8 +80,7 @@ def test_extraction_restart_after_a_failure_matches_one_run(spark, tmp_path, mon
     resumed = {r["table_name"]: r["row_count"] for r in extraction.extract_all(spark, source, str(tmp_path / "b")).collect()}
     assert resumed == clean
     for name in extraction.TABLE_ORDER:
-        a = spark.read.option("header", True).csv(str(tmp_path / "a" / name))
-        b = spark.read.option("header", True).csv(str(tmp_path / "b" / name))
+        a, b = (_published(spark, str(tmp_path / run), name) for run in "ab")
         assert multiset(a.collect()) == multiset(b.collect()), name
 
 
@@ -86,14 +89,14 @@ def test_extraction_into_the_same_folder_from_another_source_starts_over(spark,
     small = {r["table_name"]: r["row_count"] for r in extraction.extract_all(spark, data_dir("sf0.001"), out).collect()}
     larger = {r["table_name"]: r["row_count"] for r in extraction.extract_all(spark, data_dir("sf0.01"), out).collect()}
     assert larger["hr"] > small["hr"]
-    assert spark.read.option("header", True).csv(os.path.join(out, "hr")).count() == larger["hr"]
+    assert _published(spark, out, "hr").count() == larger["hr"]
 
 
 def _counts(spark, source, out):
     """Reported counts of a run, checked against the files it left."""
     counts = {r["table_name"]: r["row_count"] for r in extraction.extract_all(spark, source, out).collect()}
     for name in ("patients", "hr", "gcs"):
-        assert spark.read.option("header", True).csv(os.path.join(out, name)).count() == counts[name]
+        assert _published(spark, out, name).count() == counts[name]
     return counts
 
 
@@ -108,6 +111,8 @@ def test_rerun_after_the_source_was_refreshed_writes_everything_anew(spark, tmp_
 
 def test_a_stopped_run_of_another_source_leaves_nothing_behind(spark, tmp_path, monkeypatch):
     out = str(tmp_path / "out")
+    with pytest.raises(FileNotFoundError):
+        extraction.published_folder(spark, out)
     first = _counts(spark, data_dir("sf0.001"), out)
     with monkeypatch.context() as patched:
         real = extraction._record
@@ -120,4 +125,6 @@ def test_a_stopped_run_of_another_source_leaves_nothing_behind(spark, tmp_path,
         patched.setattr(extraction, "_record", stop)
         with pytest.raises(RuntimeError):
             extraction.extract_all(spark, data_dir("sf0.01"), out, parallel_writes=1)
+    # Readers still see every table of the complete run, although the stopped one wrote some anew.
+    assert {name: _published(spark, out, name).count() for name in extraction.TABLE_ORDER} == first
     assert _counts(spark, data_dir("sf0.001"), out) == first
