@@ -113,6 +113,20 @@ def test_all_pairs_blocked_equals_self_join(spark):
     assert all(plain[k] == pytest.approx(mixed[k]) for k in plain)
 
 
+@pytest.mark.parametrize("threshold", [0.0, 0.5])
+def test_pairs_are_never_shuffled(spark, threshold):
+    # Half the square of the patients: only the patients themselves may pass through an exchange.
+    sets = _sets(spark, {p: ["shared", f"c{p % 7}"] for p in range(1, 201)})
+    pairs = gr.similar_pairs(sets, threshold, block_size=50)
+    assert pairs.count() == 200 * 199 // 2 if threshold == 0.0 else pairs.count() > 0
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("FlatMapGroupsInPandas") and "Join" not in plan
+
+
+def test_no_patients_have_no_pairs(spark):
+    assert gr.all_pairs_jaccard(_sets(spark, {})).count() == 0
+
+
 def _edges(spark, sets):
     latest = _latest(spark, sets)
     patients = _patients(spark, list(sets))
