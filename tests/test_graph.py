@@ -177,6 +177,13 @@ def test_edges_of_a_concept_shared_by_all_patients_are_split(spark):
     assert len(spread) > 4 and max(r["count"] for r in spread) < 500
 
 
+def test_what_widely_shared_concepts_pass_on_is_added_up_at_the_patient(spark):
+    links = spark.range(1, 201).selectExpr("explode(array(-1L, -2L, -3L)) AS src", "id AS dst")
+    stored = gr.walk_edges(links.union(links.select("dst", "src")), edges_per_part=50)
+    assert stored.where("src < 0 AND part = dst").count() == 600
+    assert stored.where("src > 0 AND part IS NULL AND dst_shared").count() == 600
+
+
 def test_clusters_keep_identical_patients_together(spark):
     out = {r["subject_id"]: r["cluster"] for r in gr.cluster_patients(_sets(spark, {**NESTED, 4: ["a"]}), k=3).collect()}
     assert set(out.values()) == {0, 1, 2}
