@@ -137,6 +137,7 @@ ORACLE_NAMES: tuple[str, ...] = (
     "build_patient_graph",
     "all_pairs_jaccard",
     "similar_patients",
+    "similar_patient_pairs",
 )
 
 

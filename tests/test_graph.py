@@ -223,6 +223,21 @@ def test_similar_pairs_are_exactly_those_above_the_threshold(spark, threshold):
     assert got == pytest.approx(expected) and expected
 
 
+@pytest.mark.parametrize("threshold, heavy_degree, block_size", [(0.3, 256, 8192), (0.5, 4, 30), (1.0, 1, 50)])
+def test_every_patient_has_one_row_with_its_number_of_similar_patients(spark, threshold, heavy_degree, block_size):
+    rng = random.Random(5)
+    people = {i: {f"c{min(rng.randrange(40), rng.randrange(40))}" for _ in range(rng.randrange(1, 16))} for i in range(90)}
+    people |= {100 + i: people[i % 9] for i in range(40)} | {200: set()}
+    alike = {
+        i: sum(len(own & other) >= threshold * len(own | other) > 0 for j, other in people.items() if j != i)
+        for i, own in people.items()
+    }
+    sets = _sets(spark, {i: sorted(c) for i, c in people.items()})
+    found = gr.similar_patient_counts(sets, _patients(spark, people), threshold, heavy_degree, block_size).collect()
+    assert len(found) == len(people) and {r["subject_id"]: r["links"] for r in found} == alike
+    assert all(r["class_id"] == min(i for i, c in people.items() if c == people[r["subject_id"]]) for r in found)
+
+
 def test_patients_without_anything_in_common_have_no_cluster(spark):
     out = gr.cluster_patients(_sets(spark, {1: ["a"], 2: ["b"]})).collect()
     assert sorted((r["subject_id"], r["cluster"]) for r in out) == [(1, None), (2, None)]
